@@ -123,17 +123,17 @@ def read_csv_by_header(
     spark: SparkSession,
     files: Sequence[str],
     columns: Iterable[str] | None = None,
-) -> tuple[DataFrame, list[list[str]]]:
+) -> tuple[DataFrame, dict[str, list[str]]]:
     """Data lines of CSV files with a header, every field as text, bound by header name.
 
-    Returns the rows and the distinct headers found. Each row has
+    Returns the rows and the distinct headers found (header line to names). Each row has
     ``_source_path``, ``_line_no`` (data lines numbered from 1), ``_header``
     and one text column per requested name (default: every name seen in any
     header, in order of first appearance). A file whose header lacks a name
     gives NULL there. Empty fields are NULL; text is kept as written.
     """
     if not files:
-        return spark.createDataFrame([], f"{PATH} STRING, {LINE_NO} BIGINT, _header STRING"), []
+        return spark.createDataFrame([], f"{PATH} STRING, {LINE_NO} BIGINT, _header STRING"), {}
     lines, splits = _numbered(spark, files)
     distinct_headers = [
         r["_header"] for r in splits.where(F.col("_block") == 0).select("_header").distinct().collect()
@@ -162,7 +162,7 @@ def read_csv_by_header(
                 branches = F.when(cond, pick) if branches is None else branches.when(cond, pick)
         expr = branches if branches is not None else F.lit(None).cast("string")
         out.append(expr.alias(name))
-    return data.select(*out), list(parsed_headers.values())
+    return data.select(*out), parsed_headers
 
 
 def read_json_lines(

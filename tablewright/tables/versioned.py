@@ -106,6 +106,10 @@ class VersionedTable:
     def rows_path(self) -> str:
         return f"{self.root}/_rows"
 
+    @property
+    def files_path(self) -> str:
+        return f"{self.root}/_files"
+
     def refresh(self) -> VersionedTable:
         self._log = None
         return self
@@ -383,19 +387,52 @@ class VersionedTable:
         return self._internal(version).count()
 
     def _append_conformed(self, conformed: conform.Conformed, operation: str, *, stream_id: str | None = None,
-                          batch_id: int | None = None, parameters: Mapping | None = None) -> int:
+                          batch_id: int | None = None, parameters: Mapping | None = None,
+                          loaded_files: Sequence[str] | None = None, order: Sequence[str] | None = None) -> int:
         schema = self._widen(self.schema(), conformed.new_fields)
+        if order is not None:
+            by_name = {f.name: f for f in schema.fields}
+            schema = T.StructType([by_name[n] for n in order])
         version, attempt = self._next_version(), uuid.uuid4().hex[:12]
         added, _ = self._write(self._records_from(conformed.df, schema), version, attempt)
+        params = dict(parameters or {})
+        if loaded_files is not None:
+            self._write_files(loaded_files, version, attempt)
+            params["loaded_files"] = len(loaded_files)
         return self._commit(operation, schema=schema, attempt=attempt, rows_added=added,
-                            stream_id=stream_id, batch_id=batch_id, parameters=parameters)
+                            stream_id=stream_id, batch_id=batch_id, parameters=params)
+
+    def _write_files(self, paths: Sequence[str], version: int, attempt: str) -> None:
+        (self.spark.createDataFrame([(p,) for p in paths], "path STRING").coalesce(1)
+         .write.mode("errorifexists").parquet(f"{self.files_path}/{VERSION}={version}/{ATTEMPT}={attempt}"))
+
+    def loaded_files(self) -> DataFrame:
+        """Every source file path a committed load recorded, with the version that loaded it."""
+        entries = [e for e in self.log if e["attempt"] and '"loaded_files"' in (e["parameters"] or "")]
+        if not entries:
+            return self.spark.createDataFrame([], "path STRING, _version BIGINT")
+        paths = [escape_glob(f"{self.files_path}/{VERSION}={e['version']}/{ATTEMPT}={e['attempt']}")
+                 for e in entries]
+        return (self.spark.read.schema("path STRING, _version BIGINT, _attempt STRING")
+                .option("basePath", escape_glob(self.files_path)).parquet(*paths).drop(ATTEMPT))
+
+    def committed_batch(self, stream_id: str, batch_id: int) -> bool:
+        """Whether a stream's micro-batch was already committed (a replay must be skipped)."""
+        return any(e["stream_id"] == stream_id and e["batch_id"] == batch_id for e in self.log)
 
     def append(self, df: DataFrame, *, merge_schema: bool = False, operation: str = "write",
-               stream_id: str | None = None, batch_id: int | None = None, parameters: Mapping | None = None) -> int:
-        """DataFrame append: columns bound by name; ``merge_schema`` adds new columns at the end."""
+               stream_id: str | None = None, batch_id: int | None = None, parameters: Mapping | None = None,
+               loaded_files: Sequence[str] | None = None, order: Sequence[str] | None = None) -> int:
+        """DataFrame append: columns bound by name; ``merge_schema`` adds new columns at the end.
+
+        ``loaded_files`` records source paths in the same version, so a load and
+        its file bookkeeping commit together. ``order`` fixes the column order
+        of the resulting schema.
+        """
         evolve = merge_schema or self._auto_merge(None)
         return self._append_conformed(conform.by_name(df, self.schema(), evolve=evolve), operation,
-                                      stream_id=stream_id, batch_id=batch_id, parameters=parameters)
+                                      stream_id=stream_id, batch_id=batch_id, parameters=parameters,
+                                      loaded_files=loaded_files, order=order)
 
     def insert(self, df: DataFrame, *, overwrite: bool = False, evolve: bool | None = None) -> int:
         """SQL-style insert: columns bound by position; trailing new columns only when evolving."""
