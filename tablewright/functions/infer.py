@@ -26,23 +26,23 @@ INT, BIGINT, DOUBLE, BOOLEAN, TIMESTAMP, STRING = (
 )
 
 
-def _flags(c: str, timestamp_pattern: str | None, with_boolean: bool):
-    value = F.col(c)
-    present = value.isNotNull() & (value != F.lit(""))
-    checks = {
-        "int": parse.strict_int(value).isNotNull(),
-        "bigint": parse.strict_long(value).isNotNull(),
-        "double": parse.number_double(value).isNotNull(),
-    }
+# Bit of each candidate type in a value's "fits" mask, in the order rules are tried.
+_CANDIDATES = [("int", 1, INT), ("bigint", 2, BIGINT), ("double", 4, DOUBLE), ("timestamp", 8, TIMESTAMP),
+               ("boolean", 16, BOOLEAN)]
+
+
+def _fits_mask(c: str, timestamp_pattern: str | None, with_boolean: bool):
+    """Bitmask of the candidate types a non-empty text value converts to."""
+    value = F.col(f"`{c}`")
+    integer_text = value.rlike(parse.INTEGER_TEXT)
+    mask = (F.when(integer_text & value.try_cast("int").isNotNull(), 1).otherwise(0)
+            + F.when(integer_text & value.try_cast("bigint").isNotNull(), 2).otherwise(0)
+            + F.when(value.rlike(parse.NUMBER_TEXT) & value.try_cast("double").isNotNull(), 4).otherwise(0))
     if timestamp_pattern:
-        checks["timestamp"] = parse.timestamp_utc(value, timestamp_pattern).isNotNull()
+        mask = mask + F.when(parse.timestamp_utc(value, timestamp_pattern).isNotNull(), 8).otherwise(0)
     if with_boolean:
-        checks["boolean"] = parse.strict_boolean(value).isNotNull()
-    aggs = [F.count(F.when(present, 1)).alias(f"{c}\u0000n")]
-    for name, ok in checks.items():
-        # min over non-empty values: 1 when every value passes, NULL when there are none.
-        aggs.append(F.min(F.when(present, ok.cast("int"))).alias(f"{c}\u0000{name}"))
-    return aggs, list(checks)
+        mask = mask + F.when(value.rlike(parse.BOOLEAN_TEXT), 16).otherwise(0)
+    return mask
 
 
 def infer_text_types(
@@ -58,22 +58,27 @@ def infer_text_types(
     integers), BIGINT, DOUBLE (any number), TIMESTAMP (when a pattern is
     given), BOOLEAN (when enabled, true/false in any case), else STRING. A
     column without non-empty values is STRING.
+
+    Each value becomes a bitmask of the types it fits and each column needs
+    one ``bit_and`` aggregate, so the aggregation stays small (and inside
+    generated code) however many columns there are.
     """
     columns = list(columns if columns is not None else df.columns)
     if not columns:
         return {}
-    aggs, names = [], []
-    for c in columns:
-        a, names = _flags(c, timestamp_pattern, with_boolean)
-        aggs.extend(a)
-    row = df.agg(*aggs).first().asDict()
-    order = [("int", INT), ("bigint", BIGINT), ("double", DOUBLE), ("timestamp", TIMESTAMP), ("boolean", BOOLEAN)]
+    aggs = []
+    for i, c in enumerate(columns):
+        value = F.col(f"`{c}`")
+        present = value.isNotNull() & (value != F.lit(""))
+        aggs.append(F.bit_and(F.when(present, _fits_mask(c, timestamp_pattern, with_boolean))).alias(f"m{i}"))
+    row = df.agg(*aggs).first()
     result: dict[str, T.DataType] = {}
-    for c in columns:
+    for i, c in enumerate(columns):
+        mask = row[f"m{i}"]
         chosen: T.DataType = STRING
-        if row[f"{c}\u0000n"]:
-            for name, dtype in order:
-                if name in names and row[f"{c}\u0000{name}"] == 1:
+        if mask:
+            for _, bit, dtype in _CANDIDATES:
+                if mask & bit:
                     chosen = dtype
                     break
         result[c] = chosen

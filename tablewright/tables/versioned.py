@@ -252,7 +252,8 @@ class VersionedTable:
             )
             return self.spark.createDataFrame([], empty)
         live = recs.where(F.col(ROW_ID).isNotNull())
-        removed = sum(e["rows_removed"] for e in self._segment(version))
+        base = self._entry(version)["base_version"]
+        removed = sum(e["rows_removed"] for e in self._segment(version) if e["version"] != base)
         if removed:
             ends = recs.where(F.col(ENDS_ROW_ID).isNotNull()).select(
                 F.col(ENDS_VERSION).alias(VERSION), F.col(ENDS_ROW_ID).alias(ROW_ID)
@@ -384,7 +385,14 @@ class VersionedTable:
                             rows_added=added, rows_removed=removed, parameters=parameters)
 
     def count(self, version: int | None = None) -> int:
-        return self._internal(version).count()
+        """Row count of a version, from the audit's exact counts (no data is read)."""
+        version = self.version if version is None else version
+        self._check_readable(version)
+        base = self._entry(version)["base_version"]
+        total = 0
+        for e in self.log[base: version + 1]:
+            total += e["rows_added"] - (0 if e["version"] == base else e["rows_removed"])
+        return total
 
     def _append_conformed(self, conformed: conform.Conformed, operation: str, *, stream_id: str | None = None,
                           batch_id: int | None = None, parameters: Mapping | None = None,
