@@ -73,7 +73,9 @@ def _numbered(spark: SparkSession, files: Sequence[str]) -> tuple[DataFrame, Dat
     file's earlier splits. The per-split counts and each file's first line
     come from a small aggregate (one row per split, partially aggregated on
     the map side) that is joined back to the lines; adaptive execution
-    broadcasts it when it is small, otherwise it is a shuffle join.
+    broadcasts it when it is small, otherwise it is a shuffle join. Line
+    numbers rely on the file scan splitting files the same way in every job
+    over the same file list, which holds for immutable landing files.
     """
     raw = spark.read.text([escape_glob(f) for f in files]).select(
         F.col("value").alias(VALUE),
@@ -96,6 +98,11 @@ def _numbered(spark: SparkSession, files: Sequence[str]) -> tuple[DataFrame, Dat
         .over(by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         .alias("_header"),
     )
+    if spark.sparkContext.getCheckpointDir():
+        # One row per split: written once to the shared checkpoint folder so that
+        # later actions on the lines (header discovery, inference, the load) scan
+        # the text once each instead of twice.
+        splits = splits.checkpoint(eager=True)
     lines = raw.join(splits, [PATH, "_block"]).select(
         PATH,
         (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias(LINE_NO),
