@@ -12,6 +12,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +49,25 @@ def canonical_path_col(c: Column) -> Column:
     return F.regexp_replace(decoded, r"^file:///", "file:/")
 
 
-def list_files(spark: SparkSession, directory: str, glob: str = "*") -> list[str]:
+def list_files(spark: SparkSession, directory: str, glob: str = "*",
+               modified_by: datetime | None = None) -> list[str]:
     """Canonical paths of all files under ``directory`` (recursively), zero-byte files included.
 
-    The listing uses Spark's own file index, so it follows the cluster's file
-    system. Hidden files (names starting with ``_`` or ``.``) are skipped.
+    ``modified_by`` keeps only files last modified at or before that time, so a
+    load at time T takes exactly the files that had arrived by T. The listing
+    uses Spark's own file index (and its ``modifiedBefore`` filter), so it
+    follows the cluster's file system. Hidden files (names starting with ``_``
+    or ``.``) are skipped.
     """
     reader = spark.read.format("text").option("recursiveFileLookup", "true")
     if glob != "*":
         reader = reader.option("pathGlobFilter", glob)
+    if modified_by is not None:
+        if modified_by.tzinfo is None:
+            modified_by = modified_by.replace(tzinfo=timezone.utc)
+        # modifiedBefore is exclusive and compares milliseconds
+        cutoff = (modified_by.astimezone(timezone.utc) + timedelta(milliseconds=1)).replace(tzinfo=None)
+        reader = reader.option("timeZone", "UTC").option("modifiedBefore", cutoff.isoformat(timespec="milliseconds"))
     try:
         files = reader.load(escape_glob(directory)).inputFiles()
     except Exception as exc:  # a missing landing directory holds no files

@@ -49,3 +49,19 @@ def test_json_lines_mark_malformed(spark, workdir):
     rows = src.read_json_lines(spark, [src.canonical_path(path)], ["id", "fname"]).orderBy(src.LINE_NO).collect()
     assert [r["_malformed"] for r in rows] == [False, False, True, True, False]
     assert [r["id"] for r in rows] == ["1", "2", None, None, "1"]
+
+
+def test_listing_by_modification_time(spark, workdir):
+    from datetime import datetime, timezone
+
+    root = os.path.join(workdir, "arrivals")
+    stamps = {"old.csv": datetime(2020, 6, 1, tzinfo=timezone.utc),
+              "edge.csv": datetime(2020, 12, 31, 23, 59, 59, tzinfo=timezone.utc),
+              "new.csv": datetime(2021, 1, 1, 0, 0, 1, tzinfo=timezone.utc)}
+    for name, ts in stamps.items():
+        _write(os.path.join(root, name), "h\n1\n")
+        os.utime(os.path.join(root, name), (ts.timestamp(), ts.timestamp()))
+    cutoff = datetime(2020, 12, 31, 23, 59, 59, tzinfo=timezone.utc)
+    names = sorted(p.rsplit("/", 1)[-1] for p in src.list_files(spark, root, modified_by=cutoff))
+    assert names == ["edge.csv", "old.csv"]
+    assert len(src.list_files(spark, root)) == 3
