@@ -1,8 +1,9 @@
 """Merge planning: ordered clauses over one join, producing change records.
 
-The source is joined to the target once (``left`` when there are insert
-clauses, else ``inner``), with a marker column on the target side so that
-NULL keys and unmatched rows are told apart. Each joined row gets the number
+The source is joined to the target once (on key columns: an inner join plus
+an anti-join for unmatched source rows; on a general condition: ``left`` when
+there are insert clauses, else ``inner``), with a marker on the target side so
+that NULL keys and unmatched rows are told apart. Each joined row gets the number
 of the first clause whose condition is true (a NULL condition is false) and
 becomes at most one record: an updated row that ends its target row, a
 tombstone for a delete, or a new row for an insert. Target rows that no
@@ -87,9 +88,14 @@ class MergePlan:
                 ))
 
 
-def plan(target: DataFrame, target_schema: T.StructType, source: DataFrame, on: Column | str,
+def plan(target: DataFrame, target_schema: T.StructType, source: DataFrame, on: Column | str | Sequence[str],
          clauses: Sequence, *, evolve: bool = False, source_alias: str = "s", target_alias: str = "t") -> MergePlan:
-    """Resolve clauses against the target and source and build the joined plan."""
+    """Resolve clauses against the target and source and build the joined plan.
+
+    ``on`` is either a join condition over the aliases (``"s.id = t.id"``) or
+    a list of key column names present on both sides; keys give the plan that
+    copes with a huge or skewed target (see ``_join_on_keys``).
+    """
     s, t = source_alias, target_alias
     src_fields = source.schema.fields
 
@@ -143,9 +149,14 @@ def plan(target: DataFrame, target_schema: T.StructType, source: DataFrame, on:
         raise TypeError(f"unknown merge clause {c!r}")
 
     has_insert = "insert" in kinds
-    tgt = target.withColumn(_MARK, F.lit(True)).alias(t)
-    src = source.alias(s)
-    joined = src.join(tgt, _expr(on), "left" if has_insert else "inner")
+    # Each side travels as one struct column named by its alias, so clause
+    # expressions such as "s.dob" or "t.id = 1" resolve to struct fields.
+    src = source.select(F.struct(*[F.col(f"`{c}`") for c in source.columns]).alias(s))
+    tgt = target.select(F.struct(*[F.col(f"`{c}`") for c in target.columns], F.lit(True).alias(_MARK)).alias(t))
+    if isinstance(on, (list, tuple)):
+        joined = _join_on_keys(source, target, src, tgt, list(on), has_insert, s, t)
+    else:
+        joined = src.join(tgt, _expr(on), "left" if has_insert else "inner")
     matched = F.col(f"{t}.{_MARK}").isNotNull()
     action = None
     for i, c in enumerate(clauses):
@@ -155,3 +166,35 @@ def plan(target: DataFrame, target_schema: T.StructType, source: DataFrame, on:
         action = F.when(gate, i) if action is None else action.when(gate, i)
     action = F.coalesce(action, F.lit(-1)) if action is not None else F.lit(-1)
     return MergePlan(joined, action, values, kinds, full, new_fields, t)
+
+
+def _join_on_keys(source: DataFrame, target: DataFrame, src: DataFrame, tgt: DataFrame, keys: list[str],
+                  has_insert: bool, s: str, t: str) -> DataFrame:
+    """Matched pairs by an inner equi-join, plus unmatched source rows by an anti-join on distinct target keys.
+
+    An inner join lets Spark broadcast a small source and lets adaptive
+    execution split a target key that holds many rows; an outer join could do
+    neither. Unmatched source rows only need the set of target keys, which is
+    reduced by a partially aggregated ``distinct`` before it is shuffled, so a
+    hot key costs one row there. NULL keys never match.
+    """
+    cond = None
+    for k in keys:
+        c = F.col(f"{s}.`{k}`") == F.col(f"{t}.`{k}`")
+        cond = c if cond is None else cond & c
+    pairs = src.join(tgt, cond, "inner")
+    if not has_insert:
+        return pairs
+    present = None
+    for k in keys:
+        c = F.col(f"`{k}`").isNotNull()
+        present = c if present is None else present & c
+    tkeys = target.where(present).select(*[F.col(f"`{k}`").alias(f"__tk{i}") for i, k in enumerate(keys)]).distinct()
+    skeyed = src.select(s, *[F.col(f"{s}.`{k}`").alias(f"__sk{i}") for i, k in enumerate(keys)])
+    anti = None
+    for i in range(len(keys)):
+        c = skeyed[f"__sk{i}"] == tkeys[f"__tk{i}"]
+        anti = c if anti is None else anti & c
+    unmatched = skeyed.join(tkeys, anti, "left_anti").select(
+        s, F.lit(None).cast(tgt.schema[t].dataType).alias(t))
+    return pairs.unionByName(unmatched)

@@ -97,5 +97,5 @@ def apply_feed(table: VersionedTable, batches: Sequence[Sequence[str]]) -> list[
         table.create(df=first)
         versions.append(0)
     for files in batches[1:]:
-        versions.append(table.merge(upsert_source(spark, files), "s.id = t.id", UPSERT_CLAUSES))
+        versions.append(table.merge(upsert_source(spark, files), ["id"], UPSERT_CLAUSES))
     return versions

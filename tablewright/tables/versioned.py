@@ -506,9 +506,13 @@ class VersionedTable:
         return self._commit("update", attempt=attempt, rows_added=added, rows_removed=removed,
                             parameters={"predicate": str(condition), "set": {k: str(v) for k, v in set.items()}})
 
-    def merge(self, source: DataFrame, on: Column | str, clauses: Sequence, *,
+    def merge(self, source: DataFrame, on: Column | str | Sequence[str], clauses: Sequence, *,
               evolve: bool | None = None, source_alias: str = "s", target_alias: str = "t") -> int:
-        """Apply ordered merge clauses (see ``operators.merge``) as one version."""
+        """Apply ordered merge clauses (see ``operators.merge``) as one version.
+
+        ``on`` is a condition over the aliases or a list of key column names;
+        keys give the plan that scales to huge and skewed targets.
+        """
         from tablewright.operators import merge as merge_op
 
         schema = self.schema()

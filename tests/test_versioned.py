@@ -16,7 +16,7 @@ SCHEMA = "id BIGINT, fname STRING, lname STRING, dob STRING"
 
 
 def bag(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: [(v is None, str(v)) for v in row])
 
 
 def people(spark, root, clock=None):
@@ -129,3 +129,23 @@ def test_compact_and_zorder_keep_rows(spark, workdir):
     for col, top in (("a", 96), ("b", 100)):
         covering = [sum(1 for r in ranges if r[f"lo_{col}"] <= v <= r[f"hi_{col}"]) for v in range(top + 1)]
         assert sum(covering) / len(covering) < 6
+
+
+def test_key_merge_matches_condition_merge(spark, workdir):
+    # made-up rows: a hot key repeated in the target, NULL keys on both sides
+    rows = [(1, "a", "x", None)] * 50 + [(2, "b", "y", None), (None, "n", "z", None), (3, "c", "w", None)]
+    source = spark.createDataFrame([(1, "A", None, "d1"), (None, "N", None, None), (4, "D", None, None),
+                                    (3, "C", "W", "d3")], SCHEMA)
+    clauses = [WhenMatchedDelete("t.fname = 'c'"), WhenMatchedUpdate({"fname": "s.fname"}),
+               WhenNotMatchedInsert(all=True)]
+    results = []
+    for name, on in (("by_keys", ["id"]), ("by_condition", "s.id = t.id")):
+        t = VersionedTable(spark, os.path.join(workdir, name))
+        t.create(df=spark.createDataFrame(rows, SCHEMA))
+        t.merge(source, on, clauses)
+        results.append(bag(t.read()))
+    assert results[0] == results[1]
+    got = results[0]
+    assert sum(1 for r in got if r[0] == 1 and r[1] == "A") == 50
+    assert not any(r[0] == 3 for r in got)
+    assert sum(1 for r in got if r[0] is None) == 2 and any(r[0] == 4 for r in got)
