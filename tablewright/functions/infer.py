@@ -32,17 +32,22 @@ _CANDIDATES = [("int", 1, INT), ("bigint", 2, BIGINT), ("double", 4, DOUBLE), ("
 
 
 def _fits_mask(c: str, timestamp_pattern: str | None, with_boolean: bool):
-    """Bitmask of the candidate types a non-empty text value converts to."""
+    """Bitmask of the candidate types a non-empty text value converts to.
+
+    One CASE picks the value's shape first, so each value only runs the
+    conversions its shape needs (failed casts are costly in ANSI mode).
+    """
     value = F.col(f"`{c}`")
-    integer_text = value.rlike(parse.INTEGER_TEXT)
-    mask = (F.when(integer_text & value.try_cast("int").isNotNull(), 1).otherwise(0)
-            + F.when(integer_text & value.try_cast("bigint").isNotNull(), 2).otherwise(0)
-            + F.when(value.rlike(parse.NUMBER_TEXT) & value.try_cast("double").isNotNull(), 4).otherwise(0))
+    integer_bits = (F.when(value.try_cast("int").isNotNull(), 1).otherwise(0)
+                    + F.when(value.try_cast("bigint").isNotNull(), 2).otherwise(0) + 4)
+    other = F.lit(0)
     if timestamp_pattern:
-        mask = mask + F.when(parse.timestamp_utc(value, timestamp_pattern).isNotNull(), 8).otherwise(0)
+        other = other + F.when(parse.timestamp_utc(value, timestamp_pattern).isNotNull(), 8).otherwise(0)
     if with_boolean:
-        mask = mask + F.when(value.rlike(parse.BOOLEAN_TEXT), 16).otherwise(0)
-    return mask
+        other = other + F.when(value.rlike(parse.BOOLEAN_TEXT), 16).otherwise(0)
+    return (F.when(value.rlike(parse.INTEGER_TEXT), integer_bits)
+            .when(value.rlike(parse.NUMBER_TEXT), F.when(value.try_cast("double").isNotNull(), 4).otherwise(0))
+            .otherwise(other))
 
 
 def infer_text_types(
