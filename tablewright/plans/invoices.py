@@ -122,15 +122,21 @@ def load_with_quarantine(clean: VersionedTable, quarantine: VersionedTable, file
         raw_json = F.lit(None).cast("string")
     staged = text.select(src.PATH, src.LINE_NO, bad.alias("_bad"), raw_json.alias("_raw"), *typed)
     is_bad = F.col("_bad") != F.lit("")
+    def only(df, paths):
+        if set(paths) == set(todo):
+            return df
+        wanted = spark.createDataFrame([(p,) for p in paths], f"{src.PATH} STRING")
+        return df.join(wanted, src.PATH, "left_semi")
+
     q_version = None
     if todo_q:
-        q_rows = staged.where(is_bad & F.col(src.PATH).isin(todo_q)).select(
+        q_rows = only(staged.where(is_bad), todo_q).select(
             F.col(src.PATH).alias("path"), F.col(src.LINE_NO).cast("int").alias("line_no"),
             F.col("_raw").alias("raw"), F.col("_bad").alias("bad_columns"))
         q_version = quarantine.append(q_rows, operation="quarantine", loaded_files=todo_q)
     result = LoadResult(None, 0, 0)
     if todo_clean:
-        clean_rows = staged.where(~is_bad & F.col(src.PATH).isin(todo_clean)).select(*types.fieldNames())
+        clean_rows = only(staged.where(~is_bad), todo_clean).select(*types.fieldNames())
         v = clean.append(clean_rows, operation="copy into", loaded_files=todo_clean)
         result = LoadResult(v, len(todo_clean), clean.log[v]["rows_added"])
     return result, q_version

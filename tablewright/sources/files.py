@@ -21,6 +21,10 @@ from pyspark.sql.window import Window
 
 _GLOB_CHARS = "\\[]{}*?"
 
+# Per-split tables up to this many rows (one per file split, a few hundred bytes
+# each) are broadcast to the lines; larger ones use a shuffle join.
+BROADCAST_SPLITS_MAX_ROWS = 100_000
+
 PATH = "_source_path"
 LINE_NO = "_line_no"
 VALUE = "_line"
@@ -77,23 +81,8 @@ def list_files(spark: SparkSession, directory: str, glob: str = "*",
     return sorted(canonical_path(f) for f in files)
 
 
-def _numbered(spark: SparkSession, files: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Lines with their file's first line, numbered, plus the per-split table.
-
-    A line's number is its position in its split plus the line count of the
-    file's earlier splits. The per-split counts and each file's first line
-    come from a small aggregate (one row per split, partially aggregated on
-    the map side) that is joined back to the lines; adaptive execution
-    broadcasts it when it is small, otherwise it is a shuffle join. Line
-    numbers rely on the file scan splitting files the same way in every job
-    over the same file list, which holds for immutable landing files.
-    """
-    raw = spark.read.text([escape_glob(f) for f in files]).select(
-        F.col("value").alias(VALUE),
-        canonical_path_col(F.col("_metadata.file_path")).alias(PATH),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-    )
+def _split_table(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """One row per file split: first row id, line offset within the file and the file's first line."""
     splits = raw.groupBy(PATH, "_block").agg(
         F.min("_rid").alias("_first"),
         F.count(F.lit(1)).alias("_n"),
@@ -112,13 +101,47 @@ def _numbered(spark: SparkSession, files: Sequence[str]) -> tuple[DataFrame, Dat
     if spark.sparkContext.getCheckpointDir():
         # One row per split: written once to the shared checkpoint folder so that
         # later actions on the lines (header discovery, inference, the load) scan
-        # the text once each instead of twice.
+        # the text once each instead of twice. A checkpoint carries no size
+        # estimate, so the split count (cheap to take now) decides the broadcast.
         splits = splits.checkpoint(eager=True)
+        if splits.count() <= BROADCAST_SPLITS_MAX_ROWS:
+            splits = F.broadcast(splits)
+    return splits
+
+
+def _numbered(spark: SparkSession, files: Sequence[str], parsed: Column | None = None,
+              splits: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Lines with their file's first line, numbered, plus the per-split table.
+
+    A line's number is its position in its split plus the line count of the
+    file's earlier splits. The per-split counts and each file's first line
+    come from a small aggregate (one row per split, partially aggregated on
+    the map side) that is joined back to the lines: broadcast when its
+    counted size is within ``BROADCAST_SPLITS_MAX_ROWS``, else a shuffle join. Line
+    numbers rely on the file scan splitting files the same way in every job
+    over the same file list, which holds for immutable landing files.
+
+    ``parsed``, an expression over the line (column ``value``), is evaluated
+    in the scan's own projection as ``_parsed``. That projection also holds
+    the nondeterministic row id, which Catalyst never pushes filters below,
+    so each line is parsed exactly once however later filters are written.
+    """
+    extra = [parsed.alias("_parsed")] if parsed is not None else []
+    raw = spark.read.text([escape_glob(f) for f in files]).select(
+        F.col("value").alias(VALUE),
+        canonical_path_col(F.col("_metadata.file_path")).alias(PATH),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_rid"),
+        *extra,
+    )
+    if splits is None:
+        splits = _split_table(spark, raw)
     lines = raw.join(splits, [PATH, "_block"]).select(
         PATH,
         (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias(LINE_NO),
         VALUE,
         "_header",
+        *(["_parsed"] if parsed is not None else []),
     )
     return lines, splits
 
@@ -152,7 +175,7 @@ def read_csv_by_header(
     """
     if not files:
         return spark.createDataFrame([], f"{PATH} STRING, {LINE_NO} BIGINT, _header STRING"), {}
-    lines, splits = _numbered(spark, files)
+    _, splits = _numbered(spark, files)
     distinct_headers = [
         r["_header"] for r in splits.where(F.col("_block") == 0).select("_header").distinct().collect()
     ]
@@ -167,19 +190,23 @@ def read_csv_by_header(
     columns = list(columns)
     width = max((len(v) for v in parsed_headers.values()), default=1)
     field_schema = ", ".join(f"_c{i} STRING" for i in range(width))
-    data = lines.where(F.col(LINE_NO) > 1)
-    fields = F.from_csv(F.col(VALUE), field_schema, {"escape": '"', "mode": "PERMISSIVE"})
-    data = data.select(PATH, (F.col(LINE_NO) - 1).alias(LINE_NO), "_header", fields.alias("_f"))
+    fields = F.from_csv(F.col("value"), field_schema, {"escape": '"', "mode": "PERMISSIVE"})
+    lines, _ = _numbered(spark, files, parsed=fields, splits=splits)
+    data = lines.where(F.col(LINE_NO) > 1).select(
+        PATH, (F.col(LINE_NO) - 1).alias(LINE_NO), "_header",
+        F.array(*[F.col("_parsed").getField(f"_c{i}") for i in range(width)]).alias("_v"))
     out = [PATH, LINE_NO, "_header"]
     for name in columns:
-        branches = None
+        # header line -> 1-based position of this column; a header without it gives NULL
+        entries = []
         for h, names in parsed_headers.items():
             if name in names:
-                pick = F.col("_f").getField(f"_c{names.index(name)}")
-                cond = F.col("_header") == F.lit(h)
-                branches = F.when(cond, pick) if branches is None else branches.when(cond, pick)
-        expr = branches if branches is not None else F.lit(None).cast("string")
-        out.append(expr.alias(name))
+                entries += [F.lit(h), F.lit(names.index(name) + 1)]
+        if entries:
+            position = F.element_at(F.create_map(*entries), F.col("_header"))
+            out.append(F.element_at(F.col("_v"), position).alias(name))
+        else:
+            out.append(F.lit(None).cast("string").alias(name))
     return data.select(*out), parsed_headers
 
 
@@ -194,15 +221,20 @@ def read_json_lines(
     text, JSON null and missing keys as NULL). ``_malformed`` is true for a
     line that is not one JSON object; such lines keep their text in ``_line``.
     """
-    lines = read_numbered_lines(spark, files)
     schema = T.StructType(
         [T.StructField(f, T.StringType()) for f in fields] + [T.StructField("_corrupt", T.StringType())]
     )
-    parsed = F.from_json(F.col(VALUE), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    return lines.select(PATH, LINE_NO, VALUE, parsed.alias("_j")).select(
+    if not files:
+        return spark.createDataFrame([], T.StructType(
+            [T.StructField(PATH, T.StringType()), T.StructField(LINE_NO, T.LongType()),
+             T.StructField(VALUE, T.StringType())]
+            + [T.StructField(f, T.StringType()) for f in fields] + [T.StructField("_malformed", T.BooleanType())]))
+    parsed = F.from_json(F.col("value"), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    lines, _ = _numbered(spark, files, parsed=parsed)
+    return lines.select(
         PATH,
         LINE_NO,
         VALUE,
-        *[F.col("_j").getField(f).alias(f) for f in fields],
-        (F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()).alias("_malformed"),
+        *[F.col("_parsed").getField(f).alias(f) for f in fields],
+        (F.col("_parsed").isNull() | F.col("_parsed._corrupt").isNotNull()).alias("_malformed"),
     )
