@@ -9,6 +9,8 @@ NULL there. All of it is column expressions, evaluated in one projection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +20,14 @@ from tablewright.functions import infer
 RESCUED = "_rescued_data"
 
 
-def with_rescue(text: DataFrame, schema: T.StructType, *, timestamp_pattern: str | None = None) -> DataFrame:
-    """Typed columns of ``schema`` from same-named text columns, plus ``_rescued_data``."""
+def with_rescue(text: DataFrame, schema: T.StructType, *, timestamp_pattern: str | None = None,
+                unknown: Sequence[str] = ()) -> DataFrame:
+    """Typed columns of ``schema`` from same-named text columns, plus ``_rescued_data``.
+
+    ``unknown`` names text columns the schema does not have: their non-empty
+    values are rescued too (after the schema's columns), so a fixed schema
+    loses nothing.
+    """
     typed, entries = [], []
     for f in schema.fields:
         if f.name not in text.columns:
@@ -30,6 +38,9 @@ def with_rescue(text: DataFrame, schema: T.StructType, *, timestamp_pattern: str
         typed.append(value.alias(f.name))
         bad = raw.isNotNull() & (raw != F.lit("")) & value.isNull()
         entries += [F.lit(f.name), F.when(bad, raw)]
+    for name in unknown:
+        raw = F.col(f"`{name}`")
+        entries += [F.lit(name), F.when(raw.isNotNull() & (raw != F.lit("")), raw)]
     if entries:
         kept = F.map_filter(F.create_map(*entries), lambda k, v: v.isNotNull())
         rescued = F.when(F.size(kept) > 0, F.to_json(kept))

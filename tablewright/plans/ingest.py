@@ -42,7 +42,9 @@ class LoadMode(enum.Enum):
     ``INFER``: like TYPED for known columns; columns new to the table are
     added last with types inferred over this load's files.
     ``RESCUE``: like INFER with type hints, and a value that doesn't fit is
-    kept as text in ``_rescued_data`` instead of being lost.
+    kept as text in ``_rescued_data`` instead of being lost. With
+    ``add_new_columns`` off the table's schema is fixed and values of columns
+    it lacks are rescued as well.
     """
 
     PROJECT = "project"
@@ -72,6 +74,7 @@ class CsvLoad:
     timestamp_pattern: str | None = None
     hints: Mapping[str, T.DataType] | None = None
     operation: str = "copy into"
+    add_new_columns: bool = True
 
 
 def pending_files(table: VersionedTable, files: Sequence[str]) -> list[str]:
@@ -129,6 +132,9 @@ def load_csv(table: VersionedTable, files: Sequence[str], settings: CsvLoad, *,
         typed = text.select(*_typed_columns(text, schema, settings.timestamp_pattern))
     else:
         new_names = [n for n in header_names if n.lower() not in known]
+        unknown: list[str] = []
+        if settings.mode is LoadMode.RESCUE and not settings.add_new_columns:
+            unknown, new_names = new_names, []
         hints = {k.lower(): v for k, v in (settings.hints or {}).items()}
         to_infer = [n for n in new_names if n.lower() not in hints]
         inferred = infer.infer_text_types(text, to_infer, timestamp_pattern=settings.timestamp_pattern)
@@ -139,7 +145,8 @@ def load_csv(table: VersionedTable, files: Sequence[str], settings: CsvLoad, *,
         if settings.mode is LoadMode.INFER:
             typed = text.select(*_typed_columns(text, target, settings.timestamp_pattern))
         else:
-            typed = rescue_op.with_rescue(text, target, timestamp_pattern=settings.timestamp_pattern)
+            typed = rescue_op.with_rescue(text, target, timestamp_pattern=settings.timestamp_pattern,
+                                          unknown=unknown)
             order = [f.name for f in data_fields] + [RESCUED]
         merge_schema = True
 

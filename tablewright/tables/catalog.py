@@ -81,4 +81,27 @@ def create_at(spark: SparkSession, name: str, location: str, df: DataFrame) -> V
 
 
 def drop(spark: SparkSession, name: str) -> None:
+    """Remove a name. An external or registered table keeps its data; a managed one loses it."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def database_name(name: str) -> str:
+    """Spark's session catalog has one namespace level, so ``catalog.schema`` folds to ``catalog__schema``."""
+    return "__".join(part.strip("`") for part in name.split("."))
+
+
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
+    """Create a database unless it exists (optionally at a location); returns its folded name."""
+    db = database_name(name)
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{where}")
+    return db
+
+
+def use_database(spark: SparkSession, name: str) -> None:
+    spark.catalog.setCurrentDatabase(database_name(name))
+
+
+def drop_database(spark: SparkSession, name: str) -> None:
+    """Drop an empty database; Spark refuses one that still holds tables."""
+    spark.sql(f"DROP DATABASE IF EXISTS `{database_name(name)}`")

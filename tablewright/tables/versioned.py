@@ -282,6 +282,12 @@ class VersionedTable:
             raise TableError(f"table {self.name}: no version at or before {timestamp.isoformat()}")
         return chosen
 
+    def view(self, view_name: str, version: int | None = None) -> DataFrame:
+        """Register a version's rows as a temporary view, so SQL can query the table by name."""
+        df = self.read(version)
+        df.createOrReplaceTempView(view_name)
+        return df
+
     def read_at(self, timestamp: datetime) -> DataFrame:
         return self.read(self.version_at(timestamp))
 

@@ -64,3 +64,16 @@ def test_rescue_stream_evolves_and_replays_once(spark, workdir):
     replay = ingest.load_csv(t, [src.canonical_path(os.path.join(landing, "c.csv"))], invoices.rescuing_load(),
                              stream_id=sid, batch_id=2)
     assert replay.skipped_replay and t.count() == 6
+
+
+def test_fixed_schema_rescues_unknown_columns(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    put(landing, "b.csv", BATCH_B)
+    schema = ("InvoiceNo STRING, StockCode STRING, Description STRING, Quantity INT, InvoiceDate TIMESTAMP, "
+              "UnitPrice DOUBLE, CustomerID STRING, _rescued_data STRING")
+    t = VersionedTable(spark, os.path.join(workdir, "t")).create(schema)
+    settings = ingest.CsvLoad(mode=ingest.LoadMode.RESCUE, timestamp_pattern=invoices.INVOICE_DATE_PATTERN,
+                              add_new_columns=False)
+    ingest.load_directory(t, landing, settings)
+    row = t.read().first()
+    assert "Country" not in t.columns() and json.loads(row._rescued_data) == {"Country": "Norway"}

@@ -149,3 +149,18 @@ def test_key_merge_matches_condition_merge(spark, workdir):
     assert sum(1 for r in got if r[0] == 1 and r[1] == "A") == 50
     assert not any(r[0] == 3 for r in got)
     assert sum(1 for r in got if r[0] is None) == 2 and any(r[0] == 4 for r in got)
+
+
+def test_sql_view_and_database_names(spark, workdir):
+    from tablewright.tables import catalog
+
+    t = people(spark, os.path.join(workdir, "p"))
+    t.delete("id = 1")
+    t.view("people_now")
+    t.view("people_first", version=0)
+    counts = spark.sql("SELECT (SELECT count(*) FROM people_now), (SELECT count(*) FROM people_first)").first()
+    assert tuple(counts) == (4, 5)
+    db = catalog.create_database(spark, "main.sales", location=os.path.join(workdir, "db"))
+    assert db == "main__sales" and spark.catalog.databaseExists(db)
+    catalog.drop_database(spark, "main.sales")
+    assert not spark.catalog.databaseExists(db)
