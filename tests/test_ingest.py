@@ -77,3 +77,20 @@ def test_fixed_schema_rescues_unknown_columns(spark, workdir):
     ingest.load_directory(t, landing, settings)
     row = t.read().first()
     assert "Country" not in t.columns() and json.loads(row._rescued_data) == {"Country": "Norway"}
+
+
+def test_stream_records_zero_byte_files_when_asked(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    put(landing, "a.csv", BATCH_A)
+    put(landing, "empty.csv", "")
+    t = invoices.create_rescue_table(VersionedTable(spark, os.path.join(workdir, "t")))
+
+    def handle(files, sid, bid):
+        return ingest.load_csv(t, files, invoices.rescuing_load(), stream_id=sid, batch_id=bid)
+
+    run = run_file_stream(spark, landing, os.path.join(workdir, "cp"), handle, include_empty_files=True)
+    assert sum(r.files for r in run.results) == 2 and t.count() == 2
+    loaded = sorted(p.rsplit("/", 1)[-1] for p in (r.path for r in t.loaded_files().collect()))
+    assert loaded == ["a.csv", "empty.csv"]
+    again = run_file_stream(spark, landing, os.path.join(workdir, "cp"), handle, include_empty_files=True)
+    assert sum(r.files for r in again.results) == 0
