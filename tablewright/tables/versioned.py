@@ -294,6 +294,33 @@ class VersionedTable:
     def timestamp_of(self, version: int) -> datetime:
         return datetime.fromtimestamp(self._entry(version)["ts_us"] / 1_000_000, tz=timezone.utc)
 
+    def diff(self, old: int, new: int) -> DataFrame:
+        """Rows added and removed between two versions, as bags (see ``operators.diff``).
+
+        When both versions share a base, only rows written after ``old`` and rows
+        ended after it can differ, so just those candidates are compared (partition
+        pruning on the record log plus a semi-join with the ended rows); otherwise
+        both versions are compared whole.
+        """
+        from tablewright.operators.diff import bag_diff
+
+        if old > new:
+            raise TableError("diff needs old <= new")
+        cols = self.columns(new)
+        if self._entry(old)["base_version"] != self._entry(new)["base_version"] or self.columns(old) != cols:
+            return bag_diff(self.read(old), self.read(new))
+        segment = [e for e in self._segment(new) if e["version"] > old]
+        recs = self._records(new, self.schema(new)) if segment else None
+        before = self._internal(old)
+        after = self._internal(new).where(F.col(VERSION) > old)
+        if recs is None:
+            removed = before.limit(0)
+        else:
+            ended = (recs.where((F.col(VERSION) > old) & F.col(ENDS_ROW_ID).isNotNull())
+                     .select(F.col(ENDS_VERSION).alias(VERSION), F.col(ENDS_ROW_ID).alias(ROW_ID)))
+            removed = before.join(ended, [VERSION, ROW_ID], "left_semi")
+        return bag_diff(removed.select(*cols), after.select(*cols))
+
     def history(self) -> DataFrame:
         """One row per version, newest first."""
         return (self.spark.createDataFrame(self.log, AUDIT_SCHEMA)

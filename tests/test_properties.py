@@ -67,3 +67,9 @@ def test_random_changes_match_a_model(spark, start, changes):
         states.append(state)
     for version, expected in enumerate(states):
         assert Counter(tuple(r) for r in t.read(version).collect()) == Counter(expected)
+    want = Counter()
+    for row, n in (Counter(states[-1]) - Counter(states[0])).items():
+        want[("added", *row)] += n
+    for row, n in (Counter(states[0]) - Counter(states[-1])).items():
+        want[("removed", *row)] += n
+    assert Counter(tuple(r) for r in t.diff(0, len(states) - 1).collect()) == want
