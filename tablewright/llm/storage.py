@@ -1,0 +1,29 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A new path under ``spark.checkpoint.dir``, which every executor can read and write.
+
+    Where the setting is absent (a session on one machine), the path is in a temporary
+    folder. The folder is not created here.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp()
+    return f"{base.rstrip('/')}/{uuid.uuid4()}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read from there.
+
+    Later actions read the files, so they neither repeat the work nor depend on the
+    executors that did it.
+    """
+    path = shared_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
