@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm import quality, toxicity
 from tablewright.llm.decontamination import find_passages
 from tablewright.llm.embedding_links import embedding_links
+from tablewright.llm.labelled import labelled_texts, scored
 from tablewright.llm.near_duplicates import near_duplicates
 from tablewright.llm.packing import pack_documents
+from tablewright.llm.page_content import extract_main_text
+from tablewright.llm.secret_spans import PATTERNS, count_kind, listed, secret_spans
 from tablewright.llm.token_files import read_token_files, write_token_files
 
 
@@ -58,3 +63,40 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "passages.n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept apart from training, by a hash of its id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def _classified(spark: SparkSession, folder: str, label: str, most: int, train: Callable, least: float) -> DataFrame:
+    """Train on the labelled documents that aren't held out, then score all of them."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = train(labelled_texts(docs, labels.where(~_held_out()), label, most))
+    result = scored(docs, model)
+    return result.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for quality; from 0.7 on a document counts as good."""
+    return _classified(spark, folder, "quality", quality.MOST_LABELLED, quality.quality_model, 0.7)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity; from 0.3 on a document counts as toxic."""
+    return _classified(spark, folder, "toxic", toxicity.MOST_LABELLED, toxicity.toxicity_model, 0.3)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """List the secrets in all documents, with a digest of those that the patterns find."""
+    spans = F.col("spans")
+    base = F.filter(spans, lambda s: s["kind"] < len(PATTERNS))
+    counts = [count_kind(spans, kind).alias(f"n_{kind}") for kind in PATTERNS]
+    found = secret_spans(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    return extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -253,3 +253,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         "doc_id", "text_key", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One document of each group that ``near_duplicates`` finds: the one with the smallest id.
+
+    Rows that repeat with id and text count as one. Rows without ``doc_id`` are all kept unless
+    their texts are equal. All columns of ``docs`` stay.
+    """
+    grouped = near_duplicates(docs, width, similarity)
+    dropped = grouped.where("not kept").select("doc_id", "text_key").distinct()
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("row"))
+    kept = keyed.join(dropped, ["doc_id", "text_key"], "left_anti").dropDuplicates(["doc_id", "text_key"])
+    return kept.select("row.*")

@@ -29,18 +29,27 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of one text: hashes, and the bytes ``starts`` to ``ends`` that each covers."""
+    """The words of one text: hashes, and the bytes ``starts`` to ``ends`` that each covers.
+
+    ``stems`` has a row of hashes for each stem length asked for: of that many first bytes of
+    each word, or of the whole of a shorter one.
+    """
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    stems: np.ndarray
 
 
 class WordHasher:
-    """Finds words made of the bytes in ``letters`` (of the lower-cased text)."""
+    """Finds words made of the bytes in ``letters`` (of the lower-cased text).
+
+    ``alike`` maps bytes to those that they are to be hashed as.
+    """
 
-    def __init__(self, letters: bytes):
-        folded = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+    def __init__(self, letters: bytes, stems: tuple[int, ...] = (), alike: dict[int, int] | None = None):
+        self.stems = stems
+        folded = np.frombuffer(bytes(range(256)).lower().translate(bytes((alike or {}).get(b, b) for b in range(256))), np.uint8)
         self.inside = np.isin(folded, np.frombuffer(letters, np.uint8))
         self.values = mixed(folded.astype(np.uint64) + np.uint64(1))
         self.powers = self.inverses = np.ones(1, np.uint64)
@@ -68,9 +77,12 @@ class WordHasher:
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(self.values[data] * self.powers[:n], out=sums[1:])
         hashes = mixed((sums[stops] - sums[starts]) * self.inverses[starts])
+        stems = np.empty((len(self.stems), len(starts)), np.uint64)
+        for row, size in zip(stems, self.stems, strict=True):
+            row[:] = mixed((sums[np.minimum(stops, starts + size)] - sums[starts]) * self.inverses[starts])
         cuts = np.searchsorted(starts, offsets)
         for start, a, b in zip(offsets, cuts, cuts[1:], strict=False):
-            yield Words(hashes[a:b], starts[a:b] - start, stops[a:b] - start)
+            yield Words(hashes[a:b], starts[a:b] - start, stops[a:b] - start, stems[:, a:b])
 
     def __call__(self, texts: pa.Array) -> Iterator[Words]:
         """The words of each text in turn; a null text has none."""
