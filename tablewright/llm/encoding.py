@@ -86,7 +86,9 @@ class TextEncoder:
         if any(s in text for s in self.special):
             return self._whole(text)
         if not self.keeps_space:
-            pieces = self.chunks.findall(text)
+            # Python also splits at four control characters, and writes a last sigma its own way.
+            usual = not any(c in text for c in "\x1c\x1d\x1e\x1fΣ")
+            pieces = text.lower().split() if usual else self.chunks.findall(text)
         elif self.crowded.search(text):
             pieces = self.runs.findall(text)
         else:
