@@ -32,6 +32,7 @@ SECOND_PERSON = """
 #: Digits and signs that stand for letters in disguised words.
 DISGUISES = {ord(a): ord(b) for a, b in zip("013457@$!", "oieastasi", strict=True)}
 STEMS = (4, 5, 6, 8)
+N_FEATURES = 11
 #: Words around a lexicon word in which a second-person word counts as near.
 NEAR = 5
 
@@ -74,12 +75,10 @@ class ToxicityModel:
         words = list(WordHasher(ALPHANUMERIC, STEMS)(texts))
         kinds = [[np.unique(w.hashes) for w in words], *([np.unique(w.stems[k]) for w in words] for k in range(len(STEMS)))]
         half = np.arange(len(y)) % 2 == 0
-        x = np.zeros((len(y), 0))
+        x = np.zeros((len(y), N_FEATURES))
         for measured in (half, ~half):
             self.lexicon = [telling([k for k, m in zip(kind, measured, strict=True) if not m], y[~measured]) for kind in kinds]
-            own = self.features(texts.filter(pa.array(measured)))
-            x = x if x.size else np.zeros((len(y), own.shape[1]))
-            x[measured] = own
+            x[measured] = self.features(texts.filter(pa.array(measured, pa.bool_())))
         self.lexicon = [telling(kind, y) for kind in kinds]
         # Every row gets a margin from trees that did not see it; those fit the curve.
         fold, margins = np.arange(len(y)) // 2 % 4, np.zeros(len(y))
@@ -112,7 +111,7 @@ class ToxicityModel:
         disguised = WordHasher(ALPHANUMERIC + bytes(DISGUISES), alike=DISGUISES)(texts)
         data = pc.fill_null(texts, "").cast(pa.large_binary())
         counts = (np.bincount(np.frombuffer(t.as_buffer(), np.uint8), minlength=256) if t.as_buffer().size else np.zeros(256, int) for t in data)
-        return np.array([self._row(*row) for row in zip(plain, disguised, counts, strict=True)]).reshape(len(texts), -1)
+        return np.array([self._row(*row) for row in zip(plain, disguised, counts, strict=True)]).reshape(len(texts), N_FEATURES)
 
     def __call__(self, texts: pa.Array) -> list[float]:
         if self.curve is None or not len(texts):
