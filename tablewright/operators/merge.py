@@ -111,6 +111,12 @@ def plan(target: DataFrame, target_schema: T.StructType, source: DataFrame, on:
         new_fields = [T.StructField(f.name, f.dataType, True) for f in src_fields if f.name.lower() not in known]
     full = T.StructType(list(target_schema.fields) + new_fields)
 
+    columns = {f.name.lower() for f in full.fields}
+    for c in clauses:
+        named = {k.split(".")[-1].lower() for k in (getattr(c, "set", None) or getattr(c, "values", None) or {})}
+        if unknown := named - columns:
+            raise conform.SchemaMismatchError(f"the target has no column named {', '.join(sorted(unknown))}")
+
     values: list[dict[str, Column | None]] = []
     kinds: list[str] = []
     for c in clauses:

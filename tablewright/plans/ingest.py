@@ -99,15 +99,6 @@ def _typed_columns(text: DataFrame, schema: T.StructType, pattern: str | None) -
     return cols
 
 
-def _ordered_names(headers: Sequence[Sequence[str]]) -> list[str]:
-    names: list[str] = []
-    for h in headers:
-        for n in h:
-            if n not in names:
-                names.append(n)
-    return names
-
-
 def load_csv(table: VersionedTable, files: Sequence[str], settings: CsvLoad, *,
              stream_id: str | None = None, batch_id: int | None = None) -> LoadResult:
     """Load the not-yet-loaded CSV files among ``files`` into ``table`` as one version."""
@@ -117,10 +108,12 @@ def load_csv(table: VersionedTable, files: Sequence[str], settings: CsvLoad, *,
     if not todo:
         return LoadResult(None, 0, 0, columns=len(table.columns()) if table.exists() else 0)
     spark = table.spark
-    text, headers = src.read_csv_by_header(spark, todo)
+    text, _ = src.read_csv_by_header(spark, todo)
     schema = table.schema()
-    known = {f.name.lower() for f in schema.fields}
-    header_names = _ordered_names(list(headers.values()))
+    known = {f.name.lower(): f.name for f in schema.fields}
+    # Header names take the table's spelling, so the steps below compare them exactly.
+    text = text.select(*[F.col(f"`{c}`").alias(known.get(c.lower(), c)) for c in text.columns])
+    header_names = [c for c in text.columns if c != src.PATH]
     order = None
     merge_schema = False
 
@@ -163,6 +156,6 @@ def load_csv(table: VersionedTable, files: Sequence[str], settings: CsvLoad, *,
                       len(table.columns()), paths=list(todo))
 
 
-def load_directory(table: VersionedTable, directory: str, settings: CsvLoad, *, glob: str = "*.csv") -> LoadResult:
+def load_directory(table: VersionedTable, directory: str, settings: CsvLoad, *, glob: str = "*") -> LoadResult:
     """List ``directory`` and load the files not loaded before (a batch ``COPY INTO``)."""
     return load_csv(table, src.list_files(table.spark, directory, glob), settings)

@@ -102,7 +102,7 @@ def load_with_quarantine(clean: VersionedTable, quarantine: VersionedTable, file
     todo = list(dict.fromkeys(todo_clean + todo_q))
     if not todo:
         return LoadResult(None, 0, 0), None
-    text, headers = src.read_csv_by_header(spark, todo)
+    text, headers = src.read_numbered_csv(spark, todo)
     typed, bad_names = [], []
     for f in types.fields:
         if f.name in text.columns:

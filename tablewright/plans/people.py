@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import parse
 from tablewright.operators.merge import WhenMatchedUpdate, WhenNotMatchedInsert
+from tablewright.plans.ingest import pending_files
 from tablewright.sources import files as src
 from tablewright.tables.versioned import VersionedTable
 
@@ -87,15 +88,16 @@ UPSERT_CLAUSES = [
 def apply_feed(table: VersionedTable, batches: Sequence[Sequence[str]]) -> list[int]:
     """Build the table from the first batch, then upsert each later batch on ``id`` as one version.
 
-    Rerunning on the same files changes no rows: upserting a batch again
-    rewrites the same values.
+    Each version records its files, and files that the table has applied before are
+    skipped, so a rerun on the same files makes no version.
     """
     spark = table.spark
     versions = []
     if not table.exists():
-        first = parse_people(spark, batches[0]).select(*TABLE_COLUMNS)
-        table.create(df=first)
+        table.create(df=parse_people(spark, batches[0]).select(*TABLE_COLUMNS), loaded_files=batches[0])
         versions.append(0)
-    for files in batches[1:]:
-        versions.append(table.merge(upsert_source(spark, files), ["id"], UPSERT_CLAUSES))
+        batches = batches[1:]
+    for files in batches:
+        if todo := pending_files(table, files):
+            versions.append(table.merge(upsert_source(spark, todo), ["id"], UPSERT_CLAUSES, loaded_files=todo))
     return versions

@@ -1,16 +1,17 @@
 """Reading landing files: listing, numbered lines, CSV bound by header name, JSON lines.
 
 All readers work from an explicit list of files (the new files of a load) so
-that a load never re-reads files that were loaded before. Files are read as
-text lines in one scan; CSV fields are split with ``from_csv`` and bound to
-the column names of their own file's header, so files whose headers add,
-drop or reorder columns load correctly in the same job.
+that a load never re-reads files that were loaded before. CSV files go through
+Spark's CSV reader once for each distinct header, so files whose headers add,
+drop or reorder columns load correctly in the same job. Only readers that must
+say which line a row came from number the lines, from one stored scan.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import tempfile
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -21,10 +22,6 @@ from pyspark.sql.window import Window
 
 _GLOB_CHARS = "\\[]{}*?"
 
-# Per-split tables up to this many rows (one per file split, a few hundred bytes
-# each) are broadcast to the lines; larger ones use a shuffle join.
-BROADCAST_SPLITS_MAX_ROWS = 100_000
-
 PATH = "_source_path"
 LINE_NO = "_line_no"
 VALUE = "_line"
@@ -35,16 +32,18 @@ def escape_glob(path: str) -> str:
     return "".join("\\" + ch if ch in _GLOB_CHARS else ch for ch in path)
 
 
+def local_as_uri(path: str) -> str:
+    """A plain path as other functions here spell it: local files as ``file:/abs/path``."""
+    if path.startswith("file:///"):
+        return "file:/" + path[len("file:///"):]
+    return "file:" + path if path.startswith("/") else path
+
+
 def canonical_path(path: str) -> str:
-    """One spelling per file: URI-decoded, with local files as ``file:/abs/path``."""
+    """One spelling per file from a URI-encoded path: decoded, and as :func:`local_as_uri` has it."""
     from urllib.parse import unquote
 
-    p = unquote(path)
-    if p.startswith("file:///"):
-        p = "file:/" + p[len("file:///"):]
-    elif p.startswith("/"):
-        p = "file:" + p
-    return p
+    return local_as_uri(unquote(path))
 
 
 def canonical_path_col(c: Column) -> Column:
@@ -81,7 +80,7 @@ def list_files(spark: SparkSession, directory: str, glob: str = "*",
     return sorted(canonical_path(f) for f in files)
 
 
-def _split_table(spark: SparkSession, raw: DataFrame) -> DataFrame:
+def _split_table(raw: DataFrame) -> DataFrame:
     """One row per file split: first row id, line offset within the file and the file's first line."""
     splits = raw.groupBy(PATH, "_block").agg(
         F.min("_rid").alias("_first"),
@@ -89,7 +88,7 @@ def _split_table(spark: SparkSession, raw: DataFrame) -> DataFrame:
         F.min_by(VALUE, "_rid").alias("_first_line"),
     )
     by_file = Window.partitionBy(PATH).orderBy("_block")
-    splits = splits.select(
+    return splits.select(
         PATH,
         "_block",
         "_first",
@@ -98,52 +97,40 @@ def _split_table(spark: SparkSession, raw: DataFrame) -> DataFrame:
         .over(by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         .alias("_header"),
     )
-    if spark.sparkContext.getCheckpointDir():
-        # One row per split: written once to the shared checkpoint folder so that
-        # later actions on the lines (header discovery, inference, the load) scan
-        # the text once each instead of twice. A checkpoint carries no size
-        # estimate, so the split count (cheap to take now) decides the broadcast.
-        splits = splits.checkpoint(eager=True)
-        if splits.count() <= BROADCAST_SPLITS_MAX_ROWS:
-            splits = F.broadcast(splits)
-    return splits
 
 
-def _numbered(spark: SparkSession, files: Sequence[str], parsed: Column | None = None,
-              splits: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Lines with their file's first line, numbered, plus the per-split table.
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the checkpoint folder, which a session without one gets here."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp())
+    return df.checkpoint(eager=True)
 
-    A line's number is its position in its split plus the line count of the
-    file's earlier splits. The per-split counts and each file's first line
-    come from a small aggregate (one row per split, partially aggregated on
-    the map side) that is joined back to the lines: broadcast when its
-    counted size is within ``BROADCAST_SPLITS_MAX_ROWS``, else a shuffle join. Line
-    numbers rely on the file scan splitting files the same way in every job
-    over the same file list, which holds for immutable landing files.
 
+def _numbered(spark: SparkSession, files: Sequence[str], parsed: Column | None = None) -> DataFrame:
+    """Lines with their file's first line as ``_header``, numbered from 1 in each file.
+
+    A line's number is its position in its split plus the line count of the
+    file's earlier splits. The counts and the lines come from the same stored
+    scan, so they agree however Spark would split the files another time.
     ``parsed``, an expression over the line (column ``value``), is evaluated
-    in the scan's own projection as ``_parsed``. That projection also holds
-    the nondeterministic row id, which Catalyst never pushes filters below,
-    so each line is parsed exactly once however later filters are written.
+    in that scan as ``_parsed``.
     """
     extra = [parsed.alias("_parsed")] if parsed is not None else []
-    raw = spark.read.text([escape_glob(f) for f in files]).select(
+    raw = _stored(spark.read.text([escape_glob(f) for f in files]).select(
         F.col("value").alias(VALUE),
         canonical_path_col(F.col("_metadata.file_path")).alias(PATH),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
         *extra,
-    )
-    if splits is None:
-        splits = _split_table(spark, raw)
-    lines = raw.join(splits, [PATH, "_block"]).select(
+    ))
+    return raw.join(_split_table(raw), [PATH, "_block"]).select(
         PATH,
         (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias(LINE_NO),
         VALUE,
         "_header",
         *(["_parsed"] if parsed is not None else []),
     )
-    return lines, splits
 
 
 def read_numbered_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
@@ -151,8 +138,7 @@ def read_numbered_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     if not files:
         schema = "_source_path STRING, _line_no BIGINT, _line STRING"
         return spark.createDataFrame([], schema)
-    lines, _ = _numbered(spark, files)
-    return lines.drop("_header")
+    return _numbered(spark, files).drop("_header")
 
 
 def parse_header(line: str) -> list[str]:
@@ -160,53 +146,78 @@ def parse_header(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line)))
 
 
+def _headers(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
+    """The first line with text of each file that has one, in the order of ``files``."""
+    first = (spark.read.text([escape_glob(f) for f in files])
+             .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+             .select(canonical_path_col(F.col("_metadata.file_path")).alias(PATH), "value",
+                     F.monotonically_increasing_id().alias("_rid"))
+             .groupBy(PATH).agg(F.min_by("value", "_rid").alias("_header")))
+    found = {r[PATH]: r["_header"] for r in first.collect()}
+    return {f: found[f] for f in files if f in found}
+
+
+def _distinct_names(headers: Iterable[Sequence[str]]) -> list[str]:
+    """Every column name in order of appearance, in its first spelling; case makes no difference."""
+    names: dict[str, str] = {}
+    for header in headers:
+        for name in header:
+            names.setdefault(name.lower(), name)
+    return list(names.values())
+
+
+def _position(name: str, header: Sequence[str]) -> int | None:
+    return next((i for i, n in enumerate(header) if n.lower() == name.lower()), None)
+
+
 def read_csv_by_header(
     spark: SparkSession,
     files: Sequence[str],
     columns: Iterable[str] | None = None,
 ) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Data lines of CSV files with a header, every field as text, bound by header name.
+    """Rows of CSV files with a header, every field as text, bound by header name.
 
-    Returns the rows and the distinct headers found (header line to names). Each row has
-    ``_source_path``, ``_line_no`` (data lines numbered from 1), ``_header``
-    and one text column per requested name (default: every name seen in any
-    header, in order of first appearance). A file whose header lacks a name
-    gives NULL there. Empty fields are NULL; text is kept as written.
+    Returns the rows and the distinct headers (header line to names), by the first file
+    that has them. Each row has ``_source_path`` and one text column per requested name
+    (default: every name in any header, in order of first appearance). Names match
+    whatever their case. A file whose header lacks a name gives NULL there. Empty fields
+    are NULL; text is kept as written.
     """
+    headers = _headers(spark, files) if files else {}
+    parsed = {h: parse_header(h) for h in headers.values()}
+    columns = list(columns) if columns is not None else _distinct_names(parsed.values())
+    rows = spark.createDataFrame([], ", ".join([f"{PATH} STRING", *(f"`{c}` STRING" for c in columns)]))
+    for i, (line, names) in enumerate(parsed.items()):
+        schema = ", ".join(f"_c{k} STRING" for k in range(len(names)))
+        own = [escape_glob(f) for f, h in headers.items() if h == line]
+        part = spark.read.schema(schema).option("header", True).option("escape", '"').csv(own)
+        at = [_position(c, names) for c in columns]
+        part = part.select(
+            canonical_path_col(F.col("_metadata.file_path")).alias(PATH),
+            *[(F.lit(None).cast("string") if k is None else F.col(f"_c{k}")).alias(c)
+              for c, k in zip(columns, at, strict=True)])
+        rows = part if i == 0 else rows.union(part)
+    return rows, parsed
+
+
+def read_numbered_csv(spark: SparkSession, files: Sequence[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """As :func:`read_csv_by_header`, with each row's ``_line_no`` (from 1) and ``_header`` line."""
     if not files:
         return spark.createDataFrame([], f"{PATH} STRING, {LINE_NO} BIGINT, _header STRING"), {}
-    _, splits = _numbered(spark, files)
-    distinct_headers = [
-        r["_header"] for r in splits.where(F.col("_block") == 0).select("_header").distinct().collect()
-    ]
-    parsed_headers = {h: parse_header(h) for h in distinct_headers if h is not None}
-    if columns is None:
-        seen: list[str] = []
-        for h in sorted(parsed_headers, key=lambda x: (len(parsed_headers[x]), x)):
-            for name in parsed_headers[h]:
-                if name not in seen:
-                    seen.append(name)
-        columns = seen
-    columns = list(columns)
+    parsed_headers = {h: parse_header(h) for h in _headers(spark, files).values()}
+    columns = _distinct_names(parsed_headers.values())
     width = max((len(v) for v in parsed_headers.values()), default=1)
     field_schema = ", ".join(f"_c{i} STRING" for i in range(width))
     fields = F.from_csv(F.col("value"), field_schema, {"escape": '"', "mode": "PERMISSIVE"})
-    lines, _ = _numbered(spark, files, parsed=fields, splits=splits)
-    data = lines.where(F.col(LINE_NO) > 1).select(
+    data = _numbered(spark, files, parsed=fields).where(F.col(LINE_NO) > 1).select(
         PATH, (F.col(LINE_NO) - 1).alias(LINE_NO), "_header",
         F.array(*[F.col("_parsed").getField(f"_c{i}") for i in range(width)]).alias("_v"))
     out = [PATH, LINE_NO, "_header"]
     for name in columns:
         # header line -> 1-based position of this column; a header without it gives NULL
-        entries = []
-        for h, names in parsed_headers.items():
-            if name in names:
-                entries += [F.lit(h), F.lit(names.index(name) + 1)]
-        if entries:
-            position = F.element_at(F.create_map(*entries), F.col("_header"))
-            out.append(F.element_at(F.col("_v"), position).alias(name))
-        else:
-            out.append(F.lit(None).cast("string").alias(name))
+        places = {h: _position(name, names) for h, names in parsed_headers.items()}
+        entries = [F.lit(x) for h, k in places.items() if k is not None for x in (h, k + 1)]
+        out.append(F.element_at(F.col("_v"), F.element_at(F.create_map(*entries), F.col("_header"))).alias(name))
     return data.select(*out), parsed_headers
 
 
@@ -230,7 +241,10 @@ def read_json_lines(
              T.StructField(VALUE, T.StringType())]
             + [T.StructField(f, T.StringType()) for f in fields] + [T.StructField("_malformed", T.BooleanType())]))
     parsed = F.from_json(F.col("value"), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    lines, _ = _numbered(spark, files, parsed=parsed)
+    # Text after the object would be ignored: as an array, such a line has more than one element or none.
+    whole = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<struct<{', '.join(f'`{f}`: string' for f in fields)}>>")
+    alone = F.coalesce((F.size(whole) == 1) & F.get(whole, F.lit(0)).isNotNull(), F.lit(False))
+    lines = _numbered(spark, files, parsed=F.when(alone, parsed))
     return lines.select(
         PATH,
         LINE_NO,

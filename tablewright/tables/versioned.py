@@ -100,6 +100,8 @@ class VersionedTable:
         self.name = name or self.root.rsplit("/", 1)[-1]
         self.clock = clock or (lambda: datetime.now(timezone.utc))
         self._log: list[dict] | None = None
+        self._read_files: frozenset[str] = frozenset()
+        self._writing: int | None = None
 
     # ------------------------------------------------------------------ log
     @property
@@ -114,21 +116,27 @@ class VersionedTable:
         self._log = None
         return self
 
+    def _log_files(self) -> frozenset[str]:
+        """Names of the audit files, one for each commit; none if nothing is stored."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        system = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not system.exists(path):
+            return frozenset()
+        names = (f.getPath().getName() for f in system.listStatus(path) if f.isFile())
+        return frozenset(n for n in names if n.startswith("part-"))
+
     @property
     def log(self) -> list[dict]:
-        if self._log is None:
-            try:
-                rows = self.spark.read.schema(AUDIT_SCHEMA).parquet(escape_glob(self.root)).collect()
-            except Exception as exc:
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    rows = []
-                else:
-                    raise
+        """The audit rows by version, read again whenever any handle has committed."""
+        files = self._log_files()
+        if self._log is None or files != self._read_files:
+            rows = self.spark.read.schema(AUDIT_SCHEMA).parquet(escape_glob(self.root)).collect() if files else []
             log = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
             for i, r in enumerate(log):
                 if r["version"] != i:
                     raise TableError(f"table {self.name}: audit log is not contiguous at version {i}")
-            self._log = log
+            self._log, self._read_files = log, files
         return self._log
 
     def exists(self) -> bool:
@@ -171,6 +179,9 @@ class VersionedTable:
                 parameters: Mapping | None = None) -> int:
         prev = self.log[-1] if self.log else None
         version = 0 if prev is None else prev["version"] + 1
+        planned, self._writing = self._writing, None
+        if planned is not None and planned != version:
+            raise TableError(f"table {self.name} changed while version {planned} was written; nothing was committed")
         if schema is None:
             schema = self.schema()
         row = {
@@ -193,11 +204,13 @@ class VersionedTable:
         }
         (self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.root))
-        self.log.append(row)
+        self.refresh()
         return version
 
     def _next_version(self) -> int:
-        return len(self.log)
+        """The version that a write is about to make; its commit fails if another one came first."""
+        self._writing = len(self.log)
+        return self._writing
 
     # --------------------------------------------------------------- reading
     def _attempt_dir(self, version: int, attempt: str) -> str:
@@ -294,6 +307,10 @@ class VersionedTable:
     def timestamp_of(self, version: int) -> datetime:
         return datetime.fromtimestamp(self._entry(version)["ts_us"] / 1_000_000, tz=timezone.utc)
 
+    def _stored_columns(self, version: int) -> list[tuple[str, str]]:
+        """Names with where their values are: a column added anew after a drop is another one."""
+        return [(f.name, _physical(f)) for f in self.schema(version).fields]
+
     def diff(self, old: int, new: int) -> DataFrame:
         """Rows added and removed between two versions, as bags (see ``operators.diff``).
 
@@ -307,7 +324,7 @@ class VersionedTable:
         if old > new:
             raise TableError("diff needs old <= new")
         cols = self.columns(new)
-        if self._entry(old)["base_version"] != self._entry(new)["base_version"] or self.columns(old) != cols:
+        if self._entry(old)["base_version"] != self._entry(new)["base_version"] or self._stored_columns(old) != self._stored_columns(new):
             return bag_diff(self.read(old), self.read(new))
         segment = [e for e in self._segment(new) if e["version"] > old]
         recs = self._records(new, self.schema(new)) if segment else None
@@ -347,7 +364,7 @@ class VersionedTable:
             F.count(F.when(F.col(ENDS_ROW_ID).isNotNull(), 1)).alias("removed"),
         )
         if files is not None:
-            records = records.coalesce(files) if files == 1 else records.repartition(files)
+            records = records.repartition(files)
         records.write.mode("errorifexists").parquet(self._attempt_dir(version, attempt))
         m = obs.get
         return int(m.get("added", 0) or 0), int(m.get("removed", 0) or 0)
@@ -364,7 +381,7 @@ class VersionedTable:
                 used.add(_physical(f).lower())
         if name.lower() not in used:
             return name
-        return f"{name}__v{self._next_version()}"
+        return f"{name}__v{len(self.log)}"
 
     def _widen(self, schema: T.StructType, new_fields: Sequence[T.StructField]) -> T.StructType:
         fields = list(schema.fields)
@@ -380,9 +397,11 @@ class VersionedTable:
 
     def create(self, schema: T.StructType | str | None = None, df: DataFrame | None = None, *,
                if_not_exists: bool = True, operation: str = "create", properties: Mapping[str, str] | None = None,
-               files: int | None = None) -> VersionedTable:
+               files: int | None = None, loaded_files: Sequence[str] | None = None) -> VersionedTable:
         """Create the table as version 0, empty or holding ``df``'s rows.
 
+        ``loaded_files`` records the source paths of ``df``, as ``append`` does.
+
         A schema of ``None`` with no DataFrame makes a table with no columns;
         its first load supplies them.
         """
@@ -398,10 +417,14 @@ class VersionedTable:
         attempt, added = None, 0
         if df is not None:
             conformed = conform.by_name(df, schema).df
-            attempt = uuid.uuid4().hex[:12]
-            added, _ = self._write(self._records_from(conformed, schema), 0, attempt, files)
+            version, attempt = self._next_version(), uuid.uuid4().hex[:12]
+            added, _ = self._write(self._records_from(conformed, schema), version, attempt, files)
+        params = {}
+        if df is not None and loaded_files is not None:
+            self._write_files(loaded_files, version, attempt)
+            params["loaded_files"] = len(loaded_files)
         self._commit(operation, schema=schema, base_version=0, attempt=attempt, rows_added=added,
-                     properties=properties or {})
+                     properties=properties or {}, parameters=params)
         return self
 
     def overwrite(self, df: DataFrame, *, operation: str = "write", schema: T.StructType | None = None,
@@ -522,6 +545,8 @@ class VersionedTable:
         schema = self.schema()
         cond = F.coalesce(self._condition(condition), F.lit(False))
         lookup = {k.split(".")[-1].lower(): v for k, v in set.items()}
+        if unknown := lookup.keys() - {f.name.lower() for f in schema.fields}:
+            raise conform.SchemaMismatchError(f"table {self.name} has no column named {', '.join(sorted(unknown))}")
         matched = self._internal().where(cond)
         values = []
         for f in schema.fields:
@@ -540,9 +565,12 @@ class VersionedTable:
                             parameters={"predicate": str(condition), "set": {k: str(v) for k, v in set.items()}})
 
     def merge(self, source: DataFrame, on: Column | str | Sequence[str], clauses: Sequence, *,
-              evolve: bool | None = None, source_alias: str = "s", target_alias: str = "t") -> int:
+              evolve: bool | None = None, source_alias: str = "s", target_alias: str = "t",
+              loaded_files: Sequence[str] | None = None) -> int:
         """Apply ordered merge clauses (see ``operators.merge``) as one version.
 
+        ``loaded_files`` records source paths in the same version, as ``append`` does.
+
         ``on`` is a condition over the aliases or a list of key column names;
         keys give the plan that scales to huge and skewed targets.
         """
@@ -564,8 +592,12 @@ class VersionedTable:
             raise TableError(
                 f"table {self.name}: merge matched one target row with several source rows; nothing was changed"
             )
+        params = {"on": str(on), "clauses": [str(c) for c in clauses]}
+        if loaded_files is not None:
+            self._write_files(loaded_files, version, attempt)
+            params["loaded_files"] = len(loaded_files)
         return self._commit("merge", schema=schema, attempt=attempt, rows_added=added, rows_removed=removed,
-                            parameters={"on": str(on), "clauses": [str(c) for c in clauses]})
+                            parameters=params)
 
     # ------------------------------------------------------ history commands
     def restore(self, version: int | None = None, *, timestamp: datetime | None = None) -> int:

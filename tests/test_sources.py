@@ -21,7 +21,11 @@ def test_csv_binds_by_header_name(spark, workdir):
     assert len(files) == 4 and any(f.endswith("/in dir [2021]/a b.csv") for f in files)
     df, headers = src.read_csv_by_header(spark, files)
     assert len(headers) == 2
-    rows = sorted(df.select("InvoiceNo", "Description", "Quantity", "Country", src.LINE_NO).collect())
+    assert df.columns == [src.PATH, "InvoiceNo", "Description", "Quantity", "Country"]
+    fields = ["InvoiceNo", "Description", "Quantity", "Country"]
+    numbered, _ = src.read_numbered_csv(spark, files)
+    rows = sorted(numbered.select(*fields, src.LINE_NO).collect())
+    assert sorted(df.select(*fields).collect()) == [r[:-1] for r in rows]
     assert [tuple(r) for r in rows] == [
         ("7001", "Mug, blue", "6", None, 1),
         ("7002", 'say "hi"', None, None, 2),
@@ -35,7 +39,9 @@ def test_line_numbers_across_many_splits(spark, workdir):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     try:
-        df, _ = src.read_csv_by_header(spark, [src.canonical_path(path)])
+        df, _ = src.read_numbered_csv(spark, [src.canonical_path(path)])
+        # Another split layout after the load is built must lose no line.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3k")
         bad = df.where(F.col("n").cast("long") != F.col(src.LINE_NO)).count()
         assert df.count() == 20000 and bad == 0
     finally:
@@ -45,10 +51,10 @@ def test_line_numbers_across_many_splits(spark, workdir):
 def test_json_lines_mark_malformed(spark, workdir):
     # made-up people lines, including a cut-short line and a non-object line
     path = os.path.join(workdir, "people.json")
-    _write(path, '{"id":1,"fname":"a"}\n{"id": "2", "fname": null}\n{"id":3,"fna\n[1,2]\n{"id":1,"fname":"a"}\n')
+    _write(path, '{"id":1,"fname":"a"}\n{"id": "2", "fname": null}\n{"id":3,"fna\n[1,2]\n{"id":1,"fname":"a"}\n{"id":4}{"id":5}\n')
     rows = src.read_json_lines(spark, [src.canonical_path(path)], ["id", "fname"]).orderBy(src.LINE_NO).collect()
-    assert [r["_malformed"] for r in rows] == [False, False, True, True, False]
-    assert [r["id"] for r in rows] == ["1", "2", None, None, "1"]
+    assert [r["_malformed"] for r in rows] == [False, False, True, True, False, True]
+    assert [r["id"] for r in rows] == ["1", "2", None, None, "1", None]
 
 
 def test_listing_by_modification_time(spark, workdir):
@@ -65,3 +71,11 @@ def test_listing_by_modification_time(spark, workdir):
     names = sorted(p.rsplit("/", 1)[-1] for p in src.list_files(spark, root, modified_by=cutoff))
     assert names == ["edge.csv", "old.csv"]
     assert len(src.list_files(spark, root)) == 3
+
+
+def test_headers_in_any_case_keep_the_first_files_order(spark, workdir):
+    _write(os.path.join(workdir, "1.csv"), "b,a,c\n1,2,3\n")
+    _write(os.path.join(workdir, "2.csv"), "C,A,B,d\n6,5,4,7\n")
+    df, _ = src.read_csv_by_header(spark, src.list_files(spark, workdir))
+    assert df.columns == [src.PATH, "b", "a", "c", "d"]
+    assert sorted(tuple(r)[1:] for r in df.collect()) == [("1", "2", "3", None), ("4", "5", "6", "7")]
