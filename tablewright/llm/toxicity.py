@@ -48,6 +48,12 @@ def _among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
     return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
 
 
+def _distinct(texts: pa.Array, stem: int | None) -> list[np.ndarray]:
+    """Each text's distinct words, or their first ``stem`` bytes, without the arrays they came from."""
+    hasher = WordHasher(ALPHANUMERIC, () if stem is None else (stem,))
+    return [np.unique(w.hashes if stem is None else w.stems[0]) for w in hasher(texts)]
+
+
 def telling(kinds: list[np.ndarray], y: np.ndarray) -> np.ndarray:
     """Hashes that texts labelled 1 have so much more often that chance can't explain it.
 
@@ -72,14 +78,16 @@ class ToxicityModel:
 
     def __init__(self, texts: pa.Array, y: np.ndarray):
         self.insults, self.you = _hashes(INSULTS), _hashes(SECOND_PERSON)
-        words = list(WordHasher(ALPHANUMERIC, STEMS)(texts))
-        kinds = [[np.unique(w.hashes) for w in words], *([np.unique(w.stems[k]) for w in words] for k in range(len(STEMS)))]
         half = np.arange(len(y)) % 2 == 0
+        first, second, whole = [], [], []
+        for size in (None, *STEMS):
+            kind = _distinct(texts, size)
+            for lexicon, rows in ((first, half), (second, ~half), (whole, half | ~half)):
+                lexicon.append(telling([k for k, own in zip(kind, rows, strict=True) if own], y[rows]))
         x = np.zeros((len(y), N_FEATURES))
-        for measured in (half, ~half):
-            self.lexicon = [telling([k for k, m in zip(kind, measured, strict=True) if not m], y[~measured]) for kind in kinds]
+        for self.lexicon, measured in ((first, ~half), (second, half)):
             x[measured] = self.features(texts.filter(pa.array(measured, pa.bool_())))
-        self.lexicon = [telling(kind, y) for kind in kinds]
+        self.lexicon = whole
         # Every row gets a margin from trees that did not see it; those fit the curve.
         fold, margins = np.arange(len(y)) // 2 % 4, np.zeros(len(y))
         for k in range(4):
