@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.runs import small_batches
 from tablewright.llm.words import ALPHANUMERIC, WordHasher, Words
 
 PART_BYTES = 2 << 20
@@ -153,8 +154,22 @@ def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, column: str = "passages") -> DataFrame:
-    """Add a struct ``column`` to ``docs``, which has ``text`` and any other columns.
+class Passages:
+    """``passages(hashes)`` gives the ranges and items that all parts of the benchmark find in a text."""
+
+    def __init__(self, items: DataFrame, window: int):
+        context = items.sparkSession.sparkContext
+        self.parts = [context.broadcast(automaton) for automaton in _automata(items, window)]
+
+    def __call__(self, hashes: np.ndarray) -> tuple[list[tuple[int, int]], list[int]]:
+        found = [part.value.passages(hashes) for part in self.parts]
+        return _merged(r for ranges, _ in found for r in ranges), sorted(set().union(*(ids for _, ids in found)) - {None})
+
+
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """Add a struct column ``passages`` to ``docs``, which has ``text`` and any other columns.
+
+    A column that already has this name is replaced.
 
     ``n_words`` counts the text's words: runs of ASCII letters and digits and of anything beyond
     ASCII, with A-Z lower-cased. ``starts`` and ``ends`` are the ranges of words that occur in
@@ -162,28 +177,21 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, column: s
     ``item_ids`` are these items, without null ids. A null text has no words, and no items give
     no ranges. Rows that repeat are handled each for itself.
     """
-    names = docs.columns
+    passages, docs = Passages(items, window), docs.drop("passages")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    for automaton in _automata(items, window):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            words = WordHasher(ALPHANUMERIC)
-            for batch in batches:
-                before = batch[column].to_pylist() if column in batch.schema.names else [None] * len(batch)
-                rows = []
-                for found, old in zip(words(batch["text"]), before, strict=True):
-                    ranges, ids = shared.value.passages(found.hashes)
-                    if old:
-                        ranges = _merged([*ranges, *zip(old["starts"], old["ends"], strict=True)])
-                        ids = ids.union(old["item_ids"])
-                    rows.append({"n_words": len(found.hashes), "starts": [a for a, _ in ranges], "ends": [b for _, b in ranges], "item_ids": sorted(ids - {None})})
-                whole = pa.list_(pa.int64())
-                kind = pa.struct([("n_words", pa.int64()), ("starts", whole), ("ends", whole), ("item_ids", whole)])
-                yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(rows, kind)], [*names, column])
-
-        docs = docs.mapInArrow(scan, f"{fields}, `{column}` {FOUND}")
-    return docs
+    whole = pa.list_(pa.int64())
+    kind = pa.struct([("n_words", pa.int64()), ("starts", whole), ("ends", whole), ("item_ids", whole)])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(ALPHANUMERIC)
+        for batch in small_batches(batches):
+            rows = []
+            for words in hasher(batch["text"]):
+                ranges, ids = passages(words.hashes)
+                rows.append({"n_words": len(words.hashes), "starts": [a for a, _ in ranges], "ends": [b for _, b in ranges], "item_ids": ids})
+            yield batch.append_column("passages", pa.array(rows, kind))
+
+    return docs.mapInArrow(scan, f"{fields}, passages {FOUND}")
 
 
 def without_ranges(text: str, words: Words, ranges: list[tuple[int, int]]) -> str:
@@ -199,22 +207,21 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, most_co
     Documents of which more than ``most_covered`` of the words lie in such passages are dropped.
     Clean documents and null texts stay as they are, and so do all other columns.
     """
-    column = "passages"
-    while column in docs.columns:
-        column += "_"
-    found = find_passages(docs, items, window, column)
-    hit = F.expr(f"aggregate(zip_with({column}.ends, {column}.starts, (b, a) -> b - a), 0L, (x, y) -> x + y)")
-    found = found.where(hit <= most_covered * F.col(column)["n_words"])
+    passages = Passages(items, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(ALPHANUMERIC)
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            for i, (words, found) in enumerate(zip(hasher(batch["text"]), batch[column].to_pylist(), strict=True)):
-                if found["starts"]:
-                    texts[i] = without_ranges(texts[i], words, list(zip(found["starts"], found["ends"], strict=True)))
-            at = batch.schema.get_field_index("text")
-            batch = batch.set_column(at, "text", pa.array(texts, batch.schema.field("text").type))
-            yield batch.drop_columns([column])
-
-    return found.mapInArrow(cut, docs.schema)
+        for batch in small_batches(batches):
+            kept, changed = np.ones(len(batch), bool), {}
+            for i, words in enumerate(hasher(batch["text"])):
+                ranges, _ = passages(words.hashes)
+                kept[i] = sum(b - a for a, b in ranges) <= most_covered * len(words.hashes)
+                if ranges and kept[i]:
+                    changed[i] = without_ranges(batch["text"][i].as_py(), words, ranges)
+            if changed:
+                texts = [changed.get(i, text) for i, text in enumerate(batch["text"].to_pylist())]
+                at = batch.schema.get_field_index("text")
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            yield batch.filter(pa.array(kept))
+
+    return docs.mapInArrow(cut, docs.schema)

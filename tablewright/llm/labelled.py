@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.runs import small_batches
+
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> pa.Table:
     """``text, y`` of up to ``most`` distinct labelled documents, in a fixed random order.
@@ -27,11 +29,9 @@ def scored(docs: DataFrame, model: Callable[[pa.Array], list[float]]) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = batch.slice(at, 1000)
-                scores = pa.array(shared.value(rows["text"]), pa.float64())
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], scores], ["doc_id", "score"])
+        for rows in small_batches(batches):
+            scores = pa.array(shared.value(rows["text"]), pa.float64())
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], scores], ["doc_id", "score"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
@@ -41,9 +41,7 @@ def without_high_scores(docs: DataFrame, model: Callable[[pa.Array], list[float]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = batch.slice(at, 1000)
-                yield rows.filter(pa.array([score < limit for score in shared.value(rows["text"])], pa.bool_()))
+        for rows in small_batches(batches):
+            yield rows.filter(pa.array([score < limit for score in shared.value(rows["text"])], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

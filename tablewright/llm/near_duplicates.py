@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import UnionFind, connected_components
-from tablewright.llm.runs import key_runs, sorted_by_group
+from tablewright.llm.runs import key_runs, small_batches, sorted_by_group
 from tablewright.llm.storage import stored
 from tablewright.llm.words import SPACED, WordHasher, mixed, shingles
 
@@ -89,7 +89,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, hasher = WordHasher(SPACED), MinHasher()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, sizes, bands, signatures = [], [], [], []
             for found in words(batch["text"]):
                 values = shingles(found.hashes, width)
@@ -208,7 +208,7 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHasher(SPACED)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [shingles(w.hashes, width).tobytes() for w in words(batch["text"])]
             kept = batch.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(found, pa.binary())], [*kept.schema.names, "hashes"])

@@ -1,4 +1,4 @@
-"""Rows of a sorted partition, group by group."""
+"""Rows of a partition in small batches, or group by group if it is sorted."""
 
 from __future__ import annotations
 
@@ -9,6 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, for work that needs much memory a row.
+
+    Memory that Arrow holds in reserve goes back to the system between batches.
+    """
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+        pa.default_memory_pool().release_unused()
+
+
 def sorted_by_group(df: DataFrame, *keys: str) -> DataFrame:
     """Rows with equal keys lie next to each other in one partition."""
     return df.repartition(*keys).sortWithinPartitions(*keys)
