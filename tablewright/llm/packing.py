@@ -25,8 +25,9 @@ from tablewright.llm.encoding import text_encoder
 SHARD_TOKENS = 1 << 21
 #: BM25's saturation of repeated terms and its share of length normalisation.
 K1, B = 1.2, 0.75
-#: Terms in more than this share of a shard's documents have almost no weight and are not indexed.
-COMMON_SHARE = 0.1
+#: Terms in more than this share of a shard's documents have a weight for every document, which is faster to add up
+#: than a list of those that have the term.
+COMMON_SHARE = 0.05
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 SCHEMA = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")] + [("ids", pa.binary())])
@@ -44,16 +45,21 @@ class Bm25Index:
         tf = np.diff(first, append=len(pairs)).astype(np.float64)
         term, doc = np.divmod(pairs[first], self.n)
         df = np.bincount(term)
-        rare = df[term] <= max(1, COMMON_SHARE * self.n)
-        term, doc, tf = term[rare], doc[rare], tf[rare]
         idf = np.log1p((self.n - df + 0.5) / (df + 0.5))
         norm = K1 * (1 - B + B * lengths / lengths.mean())
-        self.weight = idf[term] * tf * (K1 + 1) / (tf + norm[doc])
-        self.doc = doc
+        weight = idf[term] * tf * (K1 + 1) / (tf + norm[doc])
+        common = df > COMMON_SHARE * self.n
+        row, dense = np.cumsum(common) - 1, common[term]
+        self.common = np.zeros((common.sum(), self.n), np.float32)
+        self.common[row[term[dense]], doc[dense]] = weight[dense]
+        self.common_terms = self._by_doc(row[term[dense]], doc[dense])
+        term, self.doc, self.weight = term[~dense], doc[~dense], weight[~dense]
         self.ends = np.cumsum(np.bincount(term, minlength=len(df)))
         self.starts = np.concatenate([[0], self.ends[:-1]])
-        by_doc = np.argsort(doc, kind="stable")
-        self.terms = np.split(term[by_doc], np.cumsum(np.bincount(doc, minlength=self.n))[:-1])
+        self.terms = self._by_doc(term, self.doc)
+
+    def _by_doc(self, term: np.ndarray, doc: np.ndarray) -> list[np.ndarray]:
+        return np.split(term[np.argsort(doc, kind="stable")], np.cumsum(np.bincount(doc, minlength=self.n))[:-1])
 
     def scores(self, seed: int) -> np.ndarray:
         """BM25 score of every document of the shard for the seed's distinct terms."""
@@ -61,7 +67,8 @@ class Bm25Index:
         starts, counts = self.starts[terms], self.ends[terms] - self.starts[terms]
         before = np.cumsum(counts) - counts
         at = np.repeat(starts - before, counts) + np.arange(counts.sum())
-        return np.bincount(self.doc[at], weights=self.weight[at], minlength=self.n)
+        rare = np.bincount(self.doc[at], weights=self.weight[at], minlength=self.n)
+        return rare + self.common[self.common_terms[seed]].sum(axis=0)
 
 
 def pack_shard(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
