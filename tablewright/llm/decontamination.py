@@ -5,25 +5,32 @@ stream through it, which gives the longest passage that ends at each word and oc
 item; words that no item has end a passage at once. A passage counts from ``window`` words on,
 or if it is the whole of a shorter item.
 
-An automaton covers at most ``PART_BYTES`` of benchmark text and goes to every task. A larger
-benchmark is dealt into parts, and the documents pass through one automaton after the other,
-without a shuffle.
+An automaton covers about ``PART_BYTES`` of benchmark text. A larger benchmark is dealt into
+parts. Tasks build the automata and leave them in the shared folder, and the documents pass
+through one after the other, without a shuffle. A task holds one automaton at a time, and
+``HELD_BYTES`` of documents, so that it doesn't load all automata anew for each small batch.
 """
 
 from __future__ import annotations
 
+import gc
+import pickle
+import uuid
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.runs import small_batches
+from tablewright.llm.storage import shared_folder
 from tablewright.llm.words import ALPHANUMERIC, WordHasher, Words
 
 PART_BYTES = 2 << 20
+HELD_BYTES = 32 << 20
 
 FOUND = "struct<n_words: bigint, starts: array<bigint>, ends: array<bigint>, item_ids: array<bigint>>"
 
@@ -38,8 +45,8 @@ class SuffixAutomaton:
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w for _, w in items)]))
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.items: list[set[int | None]] = [set()]
-        self.whole: list[set[int | None]] = [set()]
+        self.items: list = [set()]
+        self.whole: list = [set()]
         numbered = [(i, np.searchsorted(self.vocabulary, words).tolist()) for i, words in items]
         for _, words in numbered:
             state = 0
@@ -54,6 +61,8 @@ class SuffixAutomaton:
                     at = self.link[at]
             if len(words) < window:
                 self.whole[state].add(item)
+        shared: dict[frozenset, frozenset] = {}
+        self.items, self.whole = ([shared.setdefault(own := frozenset(ids), own) for ids in sets] for sets in (self.items, self.whole))
         self.seen: dict[tuple[int, bool, bool], tuple[int, frozenset]] = {}
 
     def _state(self, length: int, link: int, following: dict[int, int]) -> int:
@@ -133,15 +142,24 @@ class SuffixAutomaton:
         return ranges, found
 
 
-def _automata(items: DataFrame, window: int) -> Iterator[SuffixAutomaton]:
-    """One automaton for each part of ``items(item_id, text)``."""
+def _automata(items: DataFrame, window: int) -> list[str]:
+    """Files with an automaton for each part of ``items(item_id, text)``."""
     parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // PART_BYTES)
-    words = WordHasher(ALPHANUMERIC)
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        rows = own.selectExpr("cast(item_id as long) item_id", "text").toArrow()
-        texts = rows["text"].combine_chunks()
-        yield SuffixAutomaton(zip(rows["item_id"].to_pylist(), (w.hashes for w in words(texts)), strict=True), window)
+    folder = shared_folder(items.sparkSession)
+
+    def build(rows: pa.Table) -> pa.Table:
+        words = WordHasher(ALPHANUMERIC)(pa.concat_arrays(rows["text"].chunks))
+        automaton = SuffixAutomaton(zip(rows["item_id"].to_pylist(), (w.hashes for w in words), strict=True), window)
+        file = f"{folder}/{uuid.uuid4()}.automaton"
+        filesystem, path = FileSystem.from_uri(file)
+        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with filesystem.open_output_stream(path, compression=None) as stream:
+            pickle.dump(automaton, stream, pickle.HIGHEST_PROTOCOL)
+        return pa.table({"file": [file]})
+
+    rows = items.selectExpr("cast(item_id as long) item_id", "text")
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    return [row["file"] for row in rows.groupBy(part).applyInArrow(build, "file string").collect()]
 
 
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -155,15 +173,54 @@ def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 class Passages:
-    """``passages(hashes)`` gives the ranges and items that all parts of the benchmark find in a text."""
+    """Finds the ranges and items that all parts of the benchmark have in common with texts."""
 
     def __init__(self, items: DataFrame, window: int):
-        context = items.sparkSession.sparkContext
-        self.parts = [context.broadcast(automaton) for automaton in _automata(items, window)]
+        self.files = _automata(items, window)
+        self.loaded: tuple[str, SuffixAutomaton] | None = None
+
+    def _automaton(self, file: str) -> SuffixAutomaton:
+        if self.loaded is None or self.loaded[0] != file:
+            self.loaded = None
+            filesystem, path = FileSystem.from_uri(file)
+            gc.disable()  # which would look through the millions of new objects again and again
+            try:
+                with filesystem.open_input_stream(path, compression=None) as stream:
+                    self.loaded = file, pickle.load(stream)
+            finally:
+                gc.enable()
+        return self.loaded[1]
+
+    def _find(self, texts: list[np.ndarray]) -> list[tuple[list[tuple[int, int]], list[int]]]:
+        found: list[tuple[list, set]] = [([], set()) for _ in texts]
+        for file in self.files:
+            automaton = self._automaton(file)
+            for (ranges, ids), hashes in zip(found, texts, strict=True):
+                more, items = automaton.passages(hashes)
+                ranges += more
+                ids |= items
+        return [(_merged(ranges), sorted(ids - {None})) for ranges, ids in found]
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, list, list]]]]:
+        """Small batches with each text's number of words, ranges and items."""
+        hasher, most = WordHasher(ALPHANUMERIC), HELD_BYTES if len(self.files) > 1 else 0
+        held: list[pa.RecordBatch] = []
+        texts: list[np.ndarray] = []
+        size = 0
+
+        def found() -> Iterator[tuple[pa.RecordBatch, list[tuple[int, list, list]]]]:
+            rows = ((len(hashes), *own) for hashes, own in zip(texts, self._find(texts), strict=True))
+            for batch in held:
+                yield batch, [next(rows) for _ in range(len(batch))]
 
-    def __call__(self, hashes: np.ndarray) -> tuple[list[tuple[int, int]], list[int]]:
-        found = [part.value.passages(hashes) for part in self.parts]
-        return _merged(r for ranges, _ in found for r in ranges), sorted(set().union(*(ids for _, ids in found)) - {None})
+        for batch in small_batches(batches):
+            held.append(batch)
+            texts += [words.hashes for words in hasher(batch["text"])]
+            size += batch.nbytes
+            if size >= most:
+                yield from found()
+                held, texts, size = [], [], 0
+        yield from found()
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -183,12 +240,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     kind = pa.struct([("n_words", pa.int64()), ("starts", whole), ("ends", whole), ("item_ids", whole)])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(ALPHANUMERIC)
-        for batch in small_batches(batches):
-            rows = []
-            for words in hasher(batch["text"]):
-                ranges, ids = passages(words.hashes)
-                rows.append({"n_words": len(words.hashes), "starts": [a for a, _ in ranges], "ends": [b for _, b in ranges], "item_ids": ids})
+        for batch, found in passages(batches):
+            rows = [{"n_words": n, "starts": [a for a, _ in ranges], "ends": [b for _, b in ranges], "item_ids": ids} for n, ranges, ids in found]
             yield batch.append_column("passages", pa.array(rows, kind))
 
     return docs.mapInArrow(scan, f"{fields}, passages {FOUND}")
@@ -211,12 +264,12 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, most_co
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(ALPHANUMERIC)
-        for batch in small_batches(batches):
+        for batch, found in passages(batches):
             kept, changed = np.ones(len(batch), bool), {}
-            for i, words in enumerate(hasher(batch["text"])):
-                ranges, _ = passages(words.hashes)
-                kept[i] = sum(b - a for a, b in ranges) <= most_covered * len(words.hashes)
+            for i, (n, ranges, _) in enumerate(found):
+                kept[i] = sum(b - a for a, b in ranges) <= most_covered * n
                 if ranges and kept[i]:
+                    words = next(hasher(batch["text"].slice(i, 1)))
                     changed[i] = without_ranges(batch["text"][i].as_py(), words, ranges)
             if changed:
                 texts = [changed.get(i, text) for i, text in enumerate(batch["text"].to_pylist())]
