@@ -13,7 +13,8 @@ from html import unescape
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|noscript|template|iframe|object|svg|math|canvas|audio|video)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<(?:svg|math)(?=[\s/])(?:[^>"']++|"[^"]*"|'[^']*')*+(?<=/)>
+    |<(script|style|noscript|template|iframe|object|svg|math|canvas|audio|video)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>
     |<(/?)([a-z][^\s/>]*)([^>]*)>
     |<[!?/][^>]*>""",

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tablewright.llm.labelled import labelled_texts, scored, without_high_scores
+from tablewright.llm.page_blocks import visible_text
 from tablewright.llm.page_content import content_model, extract_main_text, main_texts
 from tablewright.llm.quality import QualityModel
 from tablewright.llm.toxicity import toxicity_model
@@ -61,6 +62,11 @@ def test_main_text_of_common_layouts(spark):
     assert [r["text"] for r in got][:3] == [wanted, "", ""] and len(got) == 4
 
 
+def test_only_skipped_elements_lose_their_text():
+    page = "<p>a<svg-icon n=x></svg-icon>b<p>c<svg d='>'/>d<math/>e<svg d=x><text>no</text></svg>f<video-player>g</video-player><video>no</video>h"
+    assert visible_text(page).split() == ["a", "b", "cdef", "g", "h"]
+
+
 def response(body, headers="Content-Type: text/html; charset=latin-1", kind="response"):
     block = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
     fields = [("WARC-Type", kind), ("WARC-Record-ID", "<urn:uuid:1>"), ("WARC-Target-URI", "http://a.example/"), ("WARC-Payload-Digest", "sha1:X")]
