@@ -34,7 +34,8 @@ MARKS = [
     "comments?|repl(?:y|ies)|disqus|respond|discussion", "share|social|follow|newsletter|subscribe|signup|login|search",
 ]
 MARK = [re.compile(rf"(?<![a-z])(?:{words})(?![a-z])") for words in MARKS]
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: The values of these attributes; other quoted values match as a whole, so that nothing within them does.
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))|"[^"]*"|'[^']*'""", re.I)
 CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 HIDDEN = re.compile(r"\bhidden\b|display:\s*none|aria-hidden\s*=\s*.true", re.I)
 #: Kinds of child block, each with potentials of its own: with text, without, marked as another part.
@@ -47,10 +48,14 @@ def _tag(tag: str) -> int:
 
 
 @cache
-def _marks(attributes: str) -> tuple[int, ...]:
-    names = " ".join("".join(m) for m in NAMES.findall(attributes))
+def _named(names: str) -> tuple[int, ...]:
     names = CAPITAL.sub("-", names).lower()
-    return tuple(i for i, mark in enumerate(MARK) if mark.search(names)) + (len(MARK),) * bool(HIDDEN.search(attributes))
+    return tuple(i for i, mark in enumerate(MARK) if mark.search(names))
+
+
+def _marks(attributes: str) -> tuple[int, ...]:
+    names = " ".join(filter(None, map("".join, NAMES.findall(attributes))))
+    return _named(names) + (len(MARK),) * bool(HIDDEN.search(attributes))
 
 
 N_TAGS, N_MARKS = len(TAGS) + 1, len(MARKS) + 1
@@ -72,7 +77,7 @@ class Forest:
         x[np.arange(len(blocks)), [_tag(b.tag) for b in blocks]] = 1
         for i, block in enumerate(blocks):
             if block.attributes:
-                for mark in _marks(block.attributes if len(block.attributes) < 1000 else block.attributes[:1000]):
+                for mark in _marks(block.attributes):
                     x[i, N_TAGS + mark] = 1
         some = size > 0
         x[:, N_TAGS + N_MARKS :] = np.stack([np.ones(len(x)), some, np.log1p(words) / 4, some * linked / np.maximum(1, size), np.minimum(1, 4 * stops / np.maximum(1, words)), some * (words < 4)], axis=1)

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 
 from tablewright.llm.labelled import labelled_texts, scored, without_high_scores
-from tablewright.llm.page_blocks import visible_text
-from tablewright.llm.page_content import content_model, extract_main_text, main_texts
+from tablewright.llm.page_blocks import page_blocks, visible_text
+from tablewright.llm.page_content import Forest, content_model, extract_main_text, main_texts
 from tablewright.llm.quality import QualityModel
 from tablewright.llm.toxicity import toxicity_model
 from tablewright.llm.warc import derive_records, digest, split_record, warc_record, write_warc_files
@@ -62,6 +62,13 @@ def test_main_text_of_common_layouts(spark):
     assert [r["text"] for r in got][:3] == [wanted, "", ""] and len(got) == 4
 
 
+def test_marks_after_long_attributes_count():
+    long = f"""<div data-state='{{"html": "<i class=menu>{"x" * 2000}"}}' class="comments" hidden>"""
+    short = '<div class="comments" hidden>'
+    with_long, with_short = (Forest([page_blocks(html)[0]]).x for html in (long, short))
+    assert (with_long == with_short).all()
+
+
 def test_only_skipped_elements_lose_their_text():
     page = "<p>a<svg-icon n=x></svg-icon>b<p>c<svg d='>'/>d<math/>e<svg d=x><text>no</text></svg>f<video-player>g</video-player><video>no</video>h"
     assert visible_text(page).split() == ["a", "b", "cdef", "g", "h"]
