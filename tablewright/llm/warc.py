@@ -13,9 +13,11 @@ import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
@@ -76,6 +78,29 @@ def unchunked(body: bytes) -> bytes:
     return b"".join(parts)
 
 
+def decoded(body: bytes, codings: str) -> bytes:
+    """A body without its content codings. Raises ``ValueError`` if one is unknown or the data are damaged."""
+    for coding in reversed([c.strip().lower() for c in codings.split(",")]):
+        try:
+            if coding in ("gzip", "x-gzip"):
+                body = gzip.decompress(body)
+            elif coding == "deflate":
+                try:
+                    body = zlib.decompress(body)
+                except zlib.error:  # many servers leave out the zlib header
+                    body = zlib.decompress(body, -zlib.MAX_WBITS)
+            elif coding == "zstd":
+                with zstandard.ZstdDecompressor().stream_reader(body, read_across_frames=True) as stream:
+                    body = stream.read()
+            elif coding == "br":
+                body = pa.CompressedInputStream(pa.BufferReader(body), "brotli").read()
+            elif coding not in ("", "identity"):
+                raise ValueError("unknown coding")
+        except (ValueError, OSError, EOFError, zlib.error, zstandard.ZstdError) as error:
+            raise ValueError(f"the body can't be decoded from {coding}: {error}") from error
+    return body
+
+
 def derived_records(record: bytes) -> list[tuple]:
     """Rows of ``RECORDS`` for one record. Records other than HTTP responses have none."""
     fields, block = split_record(record)
@@ -87,8 +112,11 @@ def derived_records(record: bytes) -> list[tuple]:
     http = header_fields(head)
     by_name = {name.lower(): value for name, value in http}
     body = unchunked(payload) if by_name.get("transfer-encoding", "").lower() == "chunked" else payload
-    if by_name.get("content-encoding", "").lower() in ("gzip", "x-gzip"):
-        body = gzip.decompress(body)
+    problem = None
+    try:
+        body = decoded(body, by_name.get("content-encoding", ""))
+    except ValueError as error:
+        body, problem = b"", str(error)
     kind = by_name.get("content-type", "text/html")
     charset = CHARSET.search(kind) or CHARSET.search(body[:1024].decode("ascii", "replace"))
     try:
@@ -106,13 +134,15 @@ def derived_records(record: bytes) -> list[tuple]:
     plain = visible_text(text) if "html" in kind else text if kind.startswith("text/") else ""
     rows = []
     for warc_type, media, content in (("metadata", "application/warc-fields", metadata), ("conversion", "text/plain; charset=utf-8", plain)):
+        if problem and warc_type == "conversion":
+            continue
         block = content.encode("utf-8", "replace")
         record_id, block_digest = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, warc_type + source)}>", digest(block)
         own = [
             ("WARC-Type", warc_type), ("WARC-Record-ID", record_id), ("WARC-Refers-To", source), ("WARC-Target-URI", uri),
             ("WARC-Date", date), ("WARC-Block-Digest", block_digest), ("Content-Type", media),
         ]
-        rows.append((record_id, warc_type, source, uri, date, payload_digest, block_digest, content, warc_record(own, block), None))
+        rows.append((record_id, warc_type, source, uri, date, payload_digest, block_digest, content, warc_record(own, block), problem))
     return rows
 
 
@@ -120,7 +150,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     """Metadata and conversion records of all responses in ``records(record)``, one WARC record a row.
 
     Returns the columns of ``RECORDS``; ``record`` is the whole new record. Rows that hold no
-    response give nothing. A null or damaged record gives one row with only ``problem`` set.
+    response give nothing. A null or damaged record gives one row with only ``problem`` set. A
+    response whose body can't be decoded has its metadata record, with ``problem`` set, and no other.
     Rows that repeat give the same records again, and other columns are ignored.
     """
 

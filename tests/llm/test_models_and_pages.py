@@ -1,9 +1,11 @@
 """Classifiers by held-out accuracy, page text and crawl records by known answers. All texts are made up."""
 
 import gzip
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from tablewright.llm.labelled import labelled_texts, scored, without_high_scores
 from tablewright.llm.page_blocks import page_blocks, visible_text
@@ -97,3 +99,17 @@ def test_records_derived_from_responses(spark, workdir):
     files = write_warc_files(derive_records(spark.createDataFrame([(response(page),)], "record binary")), f"{workdir}/out").collect()
     with gzip.open(files[0]["file"]) as f:
         assert f.read().count(b"WARC/1.1\r\n") == files[0]["n_records"] == 2
+
+
+def test_content_codings(spark):
+    page, damaged = b"<p>one", bytearray(gzip.compress(b"<p>one" * 50))
+    damaged[10:14] = b"\xff" * 4  # damaged on purpose
+    bodies = [
+        ("deflate", zlib.compress(page)), ("deflate", zlib.compress(page)[2:-4]), ("zstd", zstandard.compress(page)),
+        ("br", pa.compress(page, "brotli", asbytes=True)), ("deflate, gzip", gzip.compress(zlib.compress(page))),
+    ]
+    bad = [("gzip", bytes(damaged)), ("br", b"junk"), ("unheard-of", page)]
+    records = [(response(body, f"Content-Type: text/html\r\nContent-Encoding: {coding}"),) for coding, body in bodies + bad]
+    rows = derive_records(spark.createDataFrame(records, "record binary")).collect()
+    assert [r["content"] for r in rows if r["warc_type"] == "conversion"] == ["one"] * len(bodies)
+    assert [r["warc_type"] for r in rows if r["problem"]] == ["metadata"] * len(bad)
