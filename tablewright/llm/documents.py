@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,14 @@ from tablewright.llm import quality, toxicity
 from tablewright.llm.decontamination import find_passages
 from tablewright.llm.embedding_links import embedding_links
 from tablewright.llm.labelled import labelled_texts, scored
+from tablewright.llm.manifest import dataset_manifest, folded, row_digest
 from tablewright.llm.near_duplicates import near_duplicates
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.page_content import extract_main_text
 from tablewright.llm.secret_spans import PATTERNS, count_kind, listed, secret_spans
+from tablewright.llm.storage import stored
 from tablewright.llm.token_files import read_token_files, write_token_files
+from tablewright.llm.vector_codes import vector_codes
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +104,34 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of all pages."""
     return extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all embeddings in four bytes each, with the codes' errors by row and by label."""
+    codes, codebooks = vector_codes(table(spark, folder, "embeddings"))
+    codes = stored(codes)
+    errors = stored(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    numbers = ",".join(str(x) for codebook in codebooks for x in codebook.ravel().tolist())
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(numbers), 256).alias("codebooks_sha256")
+    )
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the manifest of all documents by language, then check each against it.
+
+    A third of the documents, chosen by a hash of the id, is checked with its capitals changed to
+    small letters, which the manifest must notice.
+    """
+    docs, columns = table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars"]
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select(
+        "doc_id", "lang", row_digest(*columns, "text").alias("leaf"), F.when(chosen, row_digest(*columns, changed)).alias("changed")
+    )
+    siblings = F.aggregate("witness", F.lit(""), lambda text, level: F.concat(text, level["before"], level["after"]))
+    proved = dataset_manifest(leaves, "lang", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        folded(F.coalesce("changed", "leaf"), "witness").alias("folded_root"),
+    )
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
