@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.llm import quality, toxicity
 from tablewright.llm.decontamination import find_passages
 from tablewright.llm.embedding_links import embedding_links
+from tablewright.llm.language import identify_languages, language_model
 from tablewright.llm.labelled import labelled_texts, scored
 from tablewright.llm.manifest import dataset_manifest, folded, row_digest
 from tablewright.llm.near_duplicates import near_duplicates
@@ -135,3 +136,10 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
         folded(F.coalesce("changed", "leaf"), "witness").alias("folded_root"),
     )
     return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn languages from the documents that aren't held out, then identify that of all of them."""
+    docs = table(spark, folder, "documents")
+    model = language_model(docs.where(~_held_out()))
+    return identify_languages(docs.select("doc_id", _held_out().alias("held_out"), "text"), model)
