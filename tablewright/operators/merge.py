@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -180,9 +182,9 @@ def _join_on_keys(source: DataFrame, target: DataFrame, src: DataFrame, tgt: Dat
 
     An inner join lets Spark broadcast a small source and lets adaptive
     execution split a target key that holds many rows; an outer join could do
-    neither. Unmatched source rows only need the set of target keys, which is
-    reduced by a partially aggregated ``distinct`` before it is shuffled, so a
-    hot key costs one row there. NULL keys never match.
+    neither. Unmatched source rows only need the target keys that the source has
+    too: a small source is broadcast to find them, so the target isn't shuffled, and
+    a partially aggregated ``distinct`` makes a hot key one row. NULL keys never match.
     """
     cond = None
     for k in keys:
@@ -195,12 +197,12 @@ def _join_on_keys(source: DataFrame, target: DataFrame, src: DataFrame, tgt: Dat
     for k in keys:
         c = F.col(f"`{k}`").isNotNull()
         present = c if present is None else present & c
-    tkeys = target.where(present).select(*[F.col(f"`{k}`").alias(f"__tk{i}") for i, k in enumerate(keys)]).distinct()
+    tkeys = target.where(present).select(*[F.col(f"`{k}`").alias(f"__tk{i}") for i, k in enumerate(keys)])
+    wanted = source.select(*[F.col(f"`{k}`").alias(f"__wk{i}") for i, k in enumerate(keys)])
+    asked = reduce(and_, (F.col(f"__tk{i}") == F.col(f"__wk{i}") for i in range(len(keys))))
+    tkeys = tkeys.join(wanted, asked, "left_semi").distinct()
     skeyed = src.select(s, *[F.col(f"{s}.`{k}`").alias(f"__sk{i}") for i, k in enumerate(keys)])
-    anti = None
-    for i in range(len(keys)):
-        c = skeyed[f"__sk{i}"] == tkeys[f"__tk{i}"]
-        anti = c if anti is None else anti & c
+    anti = reduce(and_, (F.col(f"__sk{i}") == F.col(f"__tk{i}") for i in range(len(keys))))
     unmatched = skeyed.join(tkeys, anti, "left_anti").select(
         s, F.lit(None).cast(tgt.schema[t].dataType).alias(t))
     return pairs.unionByName(unmatched)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,13 @@ def copy_load(with_country: bool = False) -> CsvLoad:
     return CsvLoad(mode=LoadMode.PROJECT, projection=projection, inputs=inputs)
 
 
+def copied_rows(spark: SparkSession, files: Sequence[str], with_country: bool = False) -> DataFrame:
+    """The rows that the batch load makes of invoice files, each with its ``_source_path``."""
+    load = copy_load(with_country)
+    text, _ = src.read_csv_by_header(spark, files, load.inputs)
+    return text.select(src.PATH, *(column().alias(name) for name, column in load.projection.items()))
+
+
 def typed_load() -> CsvLoad:
     """Strict conversion into the table's own columns; other file columns are ignored."""
     return CsvLoad(mode=LoadMode.TYPED, timestamp_pattern=INVOICE_DATE_PATTERN, operation="streaming update")
@@ -142,10 +149,5 @@ def load_with_quarantine(clean: VersionedTable, quarantine: VersionedTable, file
     return result, q_version
 
 
-def load_all(table: VersionedTable, files: Sequence[str], settings: CsvLoad) -> LoadResult:
-    """Run one load over ``files`` (already filtered to this run's arrivals)."""
-    return load_csv(table, files, settings)
-
-
 def rows_with_rescue(df: DataFrame) -> DataFrame:
     return rescue.rescued_rows(df)

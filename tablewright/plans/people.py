@@ -24,15 +24,16 @@ FIELDS = ["id", "fname", "lname", "dob", "phone"]
 TABLE_COLUMNS = ["dob", "fname", "id", "lname"]
 
 
-def read_people(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Every line of the files: source path, line number, raw line, typed fields and a malformed flag.
+def read_people(spark: SparkSession, files: Sequence[str], numbered: bool = False) -> DataFrame:
+    """Every line of the files: source path, position, raw line, typed fields and a malformed flag.
 
     ``id`` becomes BIGINT from a JSON number or digit text (NULL otherwise);
-    the other fields are text as written, NULL when null or missing.
+    the other fields are text as written, NULL when null or missing. With ``numbered``,
+    the position is a line number.
     """
-    lines = src.read_json_lines(spark, files, FIELDS)
+    lines = src.read_json_lines(spark, files, FIELDS, numbered)
     return lines.select(
-        src.PATH, src.LINE_NO, src.VALUE,
+        src.PATH, src.LINE_NO if numbered else src.POSITION, src.VALUE,
         parse.strict_long("id").alias("id"),
         F.col("fname"), F.col("lname"), F.col("dob"), F.col("phone"),
         "_malformed",
@@ -46,7 +47,7 @@ def parse_people(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Lines that are not one JSON object: path, line number and the line as stored."""
-    return (read_people(spark, files).where(F.col("_malformed"))
+    return (read_people(spark, files, numbered=True).where(F.col("_malformed"))
             .select(F.col(src.PATH).alias("path"), F.col(src.LINE_NO).cast("int").alias("line_no"),
                     F.col(src.VALUE).alias("line")))
 
@@ -70,13 +71,13 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 def ordered_source(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Parsed people of several files with the file's position (arrival order) as ``_file_order``."""
     order = spark.createDataFrame([(p, i) for i, p in enumerate(files)], f"{src.PATH} STRING, _file_order INT")
-    return parse_people(spark, files).join(F.broadcast(order), src.PATH)
+    return parse_people(spark, files).join(order, src.PATH)
 
 
 def upsert_source(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """One change row per id (the latest file, then the highest line wins), NULL ids all kept."""
-    people = ordered_source(spark, files).select("id", "fname", "lname", "dob", "_file_order", src.LINE_NO)
-    return latest_per_key(people, "id", ["_file_order", src.LINE_NO]).select(*TABLE_COLUMNS)
+    people = ordered_source(spark, files).select("id", "fname", "lname", "dob", "_file_order", src.POSITION)
+    return latest_per_key(people, "id", ["_file_order", src.POSITION]).select(*TABLE_COLUMNS)
 
 
 UPSERT_CLAUSES = [

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import csv
 import io
-import tempfile
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -20,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tablewright.storage import stored
+
 _GLOB_CHARS = "\\[]{}*?"
 
 PATH = "_source_path"
 LINE_NO = "_line_no"
+POSITION = "_position"
 VALUE = "_line"
 
 
@@ -99,14 +101,6 @@ def _split_table(raw: DataFrame) -> DataFrame:
     )
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the checkpoint folder, which a session without one gets here."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp())
-    return df.checkpoint(eager=True)
-
-
 def _numbered(spark: SparkSession, files: Sequence[str], parsed: Column | None = None) -> DataFrame:
     """Lines with their file's first line as ``_header``, numbered from 1 in each file.
 
@@ -117,7 +111,7 @@ def _numbered(spark: SparkSession, files: Sequence[str], parsed: Column | None =
     in that scan as ``_parsed``.
     """
     extra = [parsed.alias("_parsed")] if parsed is not None else []
-    raw = _stored(spark.read.text([escape_glob(f) for f in files]).select(
+    raw = stored(spark.read.text([escape_glob(f) for f in files]).select(
         F.col("value").alias(VALUE),
         canonical_path_col(F.col("_metadata.file_path")).alias(PATH),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -225,29 +219,40 @@ def read_json_lines(
     spark: SparkSession,
     files: Sequence[str],
     fields: Sequence[str],
+    numbered: bool = True,
 ) -> DataFrame:
     """JSON-lines files as text fields, keeping every line, with a malformed-line marker.
 
     Each named key is returned as text exactly as written (numbers as their
     text, JSON null and missing keys as NULL). ``_malformed`` is true for a
     line that is not one JSON object; such lines keep their text in ``_line``.
+
+    Lines are numbered from 1 as ``_line_no``, for which all of them are stored first.
+    Without ``numbered``, ``_position`` only puts the lines of a file in order.
     """
     schema = T.StructType(
         [T.StructField(f, T.StringType()) for f in fields] + [T.StructField("_corrupt", T.StringType())]
     )
-    if not files:
-        return spark.createDataFrame([], T.StructType(
-            [T.StructField(PATH, T.StringType()), T.StructField(LINE_NO, T.LongType()),
-             T.StructField(VALUE, T.StringType())]
-            + [T.StructField(f, T.StringType()) for f in fields] + [T.StructField("_malformed", T.BooleanType())]))
     parsed = F.from_json(F.col("value"), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     # Text after the object would be ignored: as an array, such a line has more than one element or none.
     whole = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<struct<{', '.join(f'`{f}`: string' for f in fields)}>>")
     alone = F.coalesce((F.size(whole) == 1) & F.get(whole, F.lit(0)).isNotNull(), F.lit(False))
-    lines = _numbered(spark, files, parsed=F.when(alone, parsed))
+    parsed = F.when(alone, parsed)
+    place = LINE_NO if numbered else POSITION
+    if not files:
+        kind = "BIGINT" if numbered else "STRUCT<block: BIGINT, line: BIGINT>"
+        texts = ", ".join(f"`{f}` STRING" for f in fields)
+        return spark.createDataFrame([], f"{PATH} STRING, {place} {kind}, {VALUE} STRING, {texts}, _malformed BOOLEAN")
+    if numbered:
+        lines = _numbered(spark, files, parsed=parsed)
+    else:
+        position = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+        lines = spark.read.text([escape_glob(f) for f in files]).select(
+            canonical_path_col(F.col("_metadata.file_path")).alias(PATH), position.alias(POSITION),
+            F.col("value").alias(VALUE), parsed.alias("_parsed"))
     return lines.select(
         PATH,
-        LINE_NO,
+        place,
         VALUE,
         *[F.col("_parsed").getField(f).alias(f) for f in fields],
         (F.col("_parsed").isNull() | F.col("_parsed._corrupt").isNotNull()).alias("_malformed"),

@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 
 from tablewright.operators import conform
 from tablewright.sources.files import escape_glob
+from tablewright.storage import stored
 
 ROW_ID, ENDS_VERSION, ENDS_ROW_ID, VERSION, ATTEMPT = "_row_id", "_ends_version", "_ends_row_id", "_version", "_attempt"
 
@@ -284,6 +285,10 @@ class VersionedTable:
         """Rows of the table at a version (default: current)."""
         return self._internal(version).drop(VERSION, ROW_ID)
 
+    def added_in(self, versions: Sequence[int]) -> DataFrame:
+        """The current rows that any of ``versions`` brought."""
+        return self._internal().where(F.col(VERSION).isin([int(v) for v in versions])).drop(VERSION, ROW_ID)
+
     def version_at(self, timestamp: datetime) -> int:
         """The latest version made at or before ``timestamp``."""
         t = _us(timestamp)
@@ -572,11 +577,12 @@ class VersionedTable:
         ``loaded_files`` records source paths in the same version, as ``append`` does.
 
         ``on`` is a condition over the aliases or a list of key column names;
-        keys give the plan that scales to huge and skewed targets.
+        keys give the plan that scales to huge and skewed targets. The source is
+        stored first, as several joins read it and its size decides how.
         """
         from tablewright.operators import merge as merge_op
 
-        schema = self.schema()
+        source, schema = stored(source), self.schema()
         plan = merge_op.plan(
             self._internal(), schema, source, on, clauses,
             evolve=self._auto_merge(evolve), source_alias=source_alias, target_alias=target_alias,
