@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators import conform
+from tablewright.operators.intervals import interval_join
 
 _MARK = "__target_present"
 
@@ -45,6 +46,15 @@ class WhenNotMatchedInsert:
     all: bool = False
 
 
+@dataclass
+class Within:
+    """A merge condition ``value BETWEEN low AND high``, where ``value`` is on one side and the limits on the other."""
+
+    value: str
+    low: str
+    high: str
+
+
 def _expr(e: Column | str | None) -> Column | None:
     if e is None:
         return None
@@ -90,13 +100,14 @@ class MergePlan:
                 ))
 
 
-def plan(target: DataFrame, target_schema: T.StructType, source: DataFrame, on: Column | str | Sequence[str],
+def plan(target: DataFrame, target_schema: T.StructType, source: DataFrame, on: Column | str | Within | Sequence[str],
          clauses: Sequence, *, evolve: bool = False, source_alias: str = "s", target_alias: str = "t") -> MergePlan:
     """Resolve clauses against the target and source and build the joined plan.
 
-    ``on`` is either a join condition over the aliases (``"s.id = t.id"``) or
-    a list of key column names present on both sides; keys give the plan that
-    copes with a huge or skewed target (see ``_join_on_keys``).
+    ``on`` is a join condition over the aliases (``"s.id = t.id"``), a ``Within``
+    for ranges, or a list of key column names present on both sides; keys give the
+    plan that copes with a huge or skewed target (see ``_join_on_keys``). A condition
+    without an equality compares all rows with all: state ranges as ``Within``.
     """
     s, t = source_alias, target_alias
     src_fields = source.schema.fields
@@ -163,6 +174,8 @@ def plan(target: DataFrame, target_schema: T.StructType, source: DataFrame, on:
     tgt = target.select(F.struct(*[F.col(f"`{c}`") for c in target.columns], F.lit(True).alias(_MARK)).alias(t))
     if isinstance(on, (list, tuple)):
         joined = _join_on_keys(source, target, src, tgt, list(on), has_insert, s, t)
+    elif isinstance(on, Within):
+        joined = _join_on_range(src, tgt, on, has_insert, s, t)
     else:
         joined = src.join(tgt, _expr(on), "left" if has_insert else "inner")
     matched = F.col(f"{t}.{_MARK}").isNotNull()
@@ -206,3 +219,17 @@ def _join_on_keys(source: DataFrame, target: DataFrame, src: DataFrame, tgt: Dat
     unmatched = skeyed.join(tkeys, anti, "left_anti").select(
         s, F.lit(None).cast(tgt.schema[t].dataType).alias(t))
     return pairs.unionByName(unmatched)
+
+
+def _join_on_range(src: DataFrame, tgt: DataFrame, on: Within, has_insert: bool, s: str, t: str) -> DataFrame:
+    """Pairs of a value and a range that holds it, plus source rows that are in no pair.
+
+    Equal source rows match alike, so those in no pair are found by their values.
+    """
+    values, ranges = (tgt, src) if on.value.startswith(f"{t}.") else (src, tgt)
+    pairs = interval_join(values, ranges, on.value, on.low, on.high).select(s, t)
+    if not has_insert:
+        return pairs
+    matched = pairs.select(F.col(s).alias("__matched")).distinct()
+    unmatched = src.join(matched, F.col(s).eqNullSafe(F.col("__matched")), "left_anti")
+    return pairs.unionByName(unmatched.select(s, F.lit(None).cast(tgt.schema[t].dataType).alias(t)))

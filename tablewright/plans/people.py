@@ -80,8 +80,10 @@ def upsert_source(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     return latest_per_key(people, "id", ["_file_order", src.POSITION]).select(*TABLE_COLUMNS)
 
 
+# A person who has the new values already keeps the row, so that it isn't written again.
 UPSERT_CLAUSES = [
-    WhenMatchedUpdate(set={"id": "s.id", "fname": "s.fname", "lname": "s.lname", "dob": "s.dob"}),
+    WhenMatchedUpdate(set={"id": "s.id", "fname": "s.fname", "lname": "s.lname", "dob": "s.dob"},
+                      condition="NOT (s.fname <=> t.fname AND s.lname <=> t.lname AND s.dob <=> t.dob)"),
     WhenNotMatchedInsert(values={"id": "s.id", "fname": "s.fname", "lname": "s.lname", "dob": "s.dob"}),
 ]
 

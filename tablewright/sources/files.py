@@ -82,6 +82,19 @@ def list_files(spark: SparkSession, directory: str, glob: str = "*",
     return sorted(canonical_path(f) for f in files)
 
 
+def list_deliveries(spark: SparkSession, directory: str) -> list[tuple[str, datetime]]:
+    """Canonical paths of all files under ``directory`` with the time when each was last written (UTC)."""
+    context = spark.sparkContext
+    root = context._jvm.org.apache.hadoop.fs.Path(directory)
+    found, listing = [], root.getFileSystem(context._jsc.hadoopConfiguration()).listFiles(root, True)
+    while listing.hasNext():
+        status = listing.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            written = datetime.fromtimestamp(status.getModificationTime() / 1000, tz=timezone.utc)
+            found.append((local_as_uri(status.getPath().toString()), written))
+    return sorted(found)
+
+
 def _split_table(raw: DataFrame) -> DataFrame:
     """One row per file split: first row id, line offset within the file and the file's first line."""
     splits = raw.groupBy(PATH, "_block").agg(

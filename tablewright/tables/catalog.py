@@ -1,10 +1,13 @@
 """Names for versioned tables in Spark's session catalog.
 
-A name is a catalog entry over the table's audit directory: an external
-entry for a table at a chosen location (dropping the name keeps the data), or
-a managed entry whose location the catalog chooses (dropping it removes the
-data, as Spark does for managed tables). The entry's location leads back to
-the versioned table.
+A name is a view of the table's current rows, so ``SELECT * FROM name`` works in any SQL
+statement. The view names the files to read. Each commit in this process renews it; ``refresh``
+does so after another process has changed the table, as ``REFRESH TABLE`` does for Spark's own.
+
+Beside it, ``name__log`` is a catalog table over the table's audit directory: an external one for
+a table at a chosen location (dropping the name keeps the data), or a managed one whose location
+the catalog chooses (dropping the name removes the data, as Spark does for managed tables). Its
+location leads back to the versioned table.
 """
 
 from __future__ import annotations
@@ -12,11 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tablewright.sources.files import canonical_path, escape_glob
 from tablewright.tables.versioned import AUDIT_SCHEMA, TableError, VersionedTable
 
 
+def _log(name: str) -> str:
+    """The name of the audit table that goes with a name."""
+    return f"{name[:-1]}__log`" if name.endswith("`") else f"{name}__log"
+
+
 def _location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_log(name)}").collect()
     for r in rows:
         if r["col_name"] == "Location":
             return r["data_type"]
@@ -24,7 +33,49 @@ def _location(spark: SparkSession, name: str) -> str:
 
 
 def exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    return spark.catalog.tableExists(_log(name))
+
+
+def current_rows_sql(t: VersionedTable) -> str:
+    """A SELECT of the table's current rows from its files, for a table with columns."""
+    rows, ended = [], []
+    for location, own, version in t.stored_records():
+        source = f"parquet.`{escape_glob(location).replace('`', '``')}`"
+        columns = [(f"`{own[name]}`" if name in own else f"CAST(NULL AS {kind})") + f" AS `{name}`" for name, kind in t.column_types()]
+        rows.append(f"SELECT {', '.join(columns)}, {version}L AS _version, _row_id FROM {source} WHERE _row_id IS NOT NULL")
+        ended.append(f"SELECT _ends_version, _ends_row_id FROM {source} WHERE _ends_row_id IS NOT NULL")
+    names = ", ".join(f"`{name}`" for name, _ in t.column_types())
+    if not rows:
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in t.column_types())} WHERE false"
+    return (f"SELECT {names} FROM ({' UNION ALL '.join(rows)}) r LEFT ANTI JOIN ({' UNION ALL '.join(ended)}) e "
+            "ON r._version = e._ends_version AND r._row_id = e._ends_row_id")
+
+
+def _publish(spark: SparkSession, name: str, t: VersionedTable) -> VersionedTable:
+    """Point the name's view at the current rows, now and after each commit in this process."""
+
+    def renew(changed: VersionedTable) -> None:
+        if not spark.catalog.tableExists(_log(name)):
+            return
+        if changed.columns():
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {current_rows_sql(changed)}")
+        else:  # SQL has no view without columns
+            spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+    VersionedTable.watchers.setdefault(canonical_path(t.root), {})[name] = renew
+    if t.exists():
+        renew(t)
+    return t
+
+
+def refresh(spark: SparkSession, name: str) -> None:
+    """Make SQL see what other processes have committed to the named table."""
+    _publish(spark, name, table(spark, name))
+
+
+def _check_free(spark: SparkSession, name: str) -> None:
+    if exists(spark, name) or spark.catalog.tableExists(name):
+        raise TableError(f"table {name} already exists")
 
 
 def table(spark: SparkSession, name: str, **kwargs) -> VersionedTable:
@@ -50,22 +101,20 @@ def register(spark: SparkSession, name: str, location: str, declared: T.StructTy
         wanted = [(f.name, f.dataType) for f in declared.fields]
         if stored != wanted:
             raise TableError(f"declared columns {wanted} differ from the stored columns {stored}")
-    if exists(spark, name):
-        raise TableError(f"table {name} already exists")
-    spark.catalog.createTable(name, path=location, source="parquet", schema=AUDIT_SCHEMA)
-    return t
+    _check_free(spark, name)
+    spark.catalog.createTable(_log(name), path=location, source="parquet", schema=AUDIT_SCHEMA)
+    return _publish(spark, name, t)
 
 
 def create_managed(spark: SparkSession, name: str, df: DataFrame | None = None,
                    schema: T.StructType | str | None = None) -> VersionedTable:
     """A managed table: the catalog picks the location and dropping the name removes the data."""
-    if exists(spark, name):
-        raise TableError(f"table {name} already exists")
-    spark.catalog.createTable(name, source="parquet", schema=AUDIT_SCHEMA)
+    _check_free(spark, name)
+    spark.catalog.createTable(_log(name), source="parquet", schema=AUDIT_SCHEMA)
     t = VersionedTable(spark, _location(spark, name), name=name)
     t.create(schema, df, if_not_exists=False, operation="create table as select" if df is not None else "create")
-    spark.catalog.refreshTable(name)
-    return t
+    spark.catalog.refreshTable(_log(name))
+    return _publish(spark, name, t)
 
 
 def create_at(spark: SparkSession, name: str, location: str, df: DataFrame) -> VersionedTable:
@@ -73,16 +122,18 @@ def create_at(spark: SparkSession, name: str, location: str, df: DataFrame) -> V
     t = VersionedTable(spark, location, name=name)
     if t.exists():
         raise TableError(f"a table is already stored at {location}")
-    if exists(spark, name):
-        raise TableError(f"table {name} already exists")
+    _check_free(spark, name)
     t.create(df=df, if_not_exists=False, operation="create table as select")
-    spark.catalog.createTable(name, path=location, source="parquet", schema=AUDIT_SCHEMA)
-    return t
+    spark.catalog.createTable(_log(name), path=location, source="parquet", schema=AUDIT_SCHEMA)
+    return _publish(spark, name, t)
 
 
 def drop(spark: SparkSession, name: str) -> None:
     """Remove a name. An external or registered table keeps its data; a managed one loses it."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if exists(spark, name):
+        VersionedTable.watchers.get(canonical_path(_location(spark, name)), {}).pop(name, None)
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
+        spark.sql(f"DROP TABLE {_log(name)}")
 
 
 def database_name(name: str) -> str:

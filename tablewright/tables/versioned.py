@@ -34,13 +34,16 @@ import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators import conform
-from tablewright.sources.files import escape_glob
+from tablewright.operators import merge as merge_op
+from tablewright.operators.merge import Within
+from tablewright.sources.files import canonical_path, escape_glob
 from tablewright.storage import stored
 
 ROW_ID, ENDS_VERSION, ENDS_ROW_ID, VERSION, ATTEMPT = "_row_id", "_ends_version", "_ends_row_id", "_version", "_attempt"
@@ -94,6 +97,9 @@ def _us(ts: datetime) -> int:
 class VersionedTable:
     """A table with versions, time travel, row-level changes and maintenance jobs."""
 
+    #: By root and name: what to call after each commit of any handle in this process.
+    watchers: ClassVar[dict[str, dict[str, Callable[[VersionedTable], None]]]] = {}
+
     def __init__(self, spark: SparkSession, root: str, *, name: str | None = None,
                  clock: Callable[[], datetime] | None = None):
         self.spark = spark
@@ -103,6 +109,8 @@ class VersionedTable:
         self._log: list[dict] | None = None
         self._read_files: frozenset[str] = frozenset()
         self._writing: int | None = None
+        #: Attempts whose records this handle wrote.
+        self.written: set[str] = set()
 
     # ------------------------------------------------------------------ log
     @property
@@ -206,6 +214,8 @@ class VersionedTable:
         (self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.root))
         self.refresh()
+        for changed in self.watchers.get(canonical_path(self.root), {}).values():
+            changed(self)
         return version
 
     def _next_version(self) -> int:
@@ -236,9 +246,11 @@ class VersionedTable:
         return entry
 
     def _segment(self, version: int) -> list[dict]:
+        """The versions whose records a version reads: from its base on, but for those rewritten since."""
         entry = self._entry(version)
-        base = entry["base_version"]
-        return [e for e in self.log[base: version + 1] if e["attempt"]]
+        entries = self.log[entry["base_version"]: version + 1]
+        rewritten = {a for e in entries for a in json.loads(e["parameters"] or "{}").get("rewritten", [])}
+        return [e for e in entries if e["attempt"] and e["attempt"] not in rewritten]
 
     def _records(self, version: int, schema: T.StructType) -> DataFrame | None:
         segment = self._segment(version)
@@ -253,6 +265,20 @@ class VersionedTable:
                 .option("basePath", escape_glob(self.rows_path))
                 .parquet(*paths))
 
+    def stored_records(self) -> list[tuple[str, dict[str, str], int]]:
+        """Where the current version's records are: directory, column names with those in its files, version."""
+        current = {f.name: _physical(f) for f in self.schema().fields}
+        found = []
+        for e in self._segment(self.version):
+            inside = {_physical(f) for f in self.schema(e["version"]).fields}
+            own = {name: physical for name, physical in current.items() if physical in inside}
+            found.append((self._attempt_dir(e["version"], e["attempt"]), own, e["version"]))
+        return found
+
+    def column_types(self) -> list[tuple[str, str]]:
+        """Current column names with their SQL types."""
+        return [(f.name, f.dataType.simpleString()) for f in self.schema().fields]
+
     def _internal(self, version: int | None = None) -> DataFrame:
         """Live rows at a version: logical columns plus ``_version`` and ``_row_id``."""
         version = self.version if version is None else version
@@ -289,6 +315,22 @@ class VersionedTable:
         """The current rows that any of ``versions`` brought."""
         return self._internal().where(F.col(VERSION).isin([int(v) for v in versions])).drop(VERSION, ROW_ID)
 
+    def row_spans(self) -> DataFrame:
+        """Every row since the last full rewrite with the versions between which it was in the table.
+
+        ``valid_from`` is the version that brought the row, ``valid_to`` the first one without it,
+        NULL while it is current. Repeated rows each have their own.
+        """
+        schema, version = self.schema(), self.version
+        self._check_readable(self._entry()["base_version"])
+        records = self._records(version, schema)
+        if records is None:
+            return self.read().withColumns({"valid_from": F.lit(None).cast("bigint"), "valid_to": F.lit(None).cast("bigint")})
+        ends = records.where(F.col(ENDS_ROW_ID).isNotNull()).select(
+            F.col(ENDS_VERSION).alias(VERSION), F.col(ENDS_ROW_ID).alias(ROW_ID), F.col(VERSION).alias("valid_to"))
+        return records.where(F.col(ROW_ID).isNotNull()).join(ends, [VERSION, ROW_ID], "left").select(
+            *[F.col(f"`{_physical(f)}`").alias(f.name) for f in schema.fields], F.col(VERSION).alias("valid_from"), "valid_to")
+
     def version_at(self, timestamp: datetime) -> int:
         """The latest version made at or before ``timestamp``."""
         t = _us(timestamp)
@@ -371,6 +413,7 @@ class VersionedTable:
         if files is not None:
             records = records.repartition(files)
         records.write.mode("errorifexists").parquet(self._attempt_dir(version, attempt))
+        self.written.add(attempt)
         m = obs.get
         return int(m.get("added", 0) or 0), int(m.get("removed", 0) or 0)
 
@@ -569,19 +612,17 @@ class VersionedTable:
         return self._commit("update", attempt=attempt, rows_added=added, rows_removed=removed,
                             parameters={"predicate": str(condition), "set": {k: str(v) for k, v in set.items()}})
 
-    def merge(self, source: DataFrame, on: Column | str | Sequence[str], clauses: Sequence, *,
+    def merge(self, source: DataFrame, on: Column | str | Within | Sequence[str], clauses: Sequence, *,
               evolve: bool | None = None, source_alias: str = "s", target_alias: str = "t",
               loaded_files: Sequence[str] | None = None) -> int:
         """Apply ordered merge clauses (see ``operators.merge``) as one version.
 
         ``loaded_files`` records source paths in the same version, as ``append`` does.
 
-        ``on`` is a condition over the aliases or a list of key column names;
-        keys give the plan that scales to huge and skewed targets. The source is
+        ``on`` is a condition over the aliases, a ``Within`` for ranges or a list of key
+        column names; keys give the plan that scales to huge and skewed targets. The source is
         stored first, as several joins read it and its size decides how.
         """
-        from tablewright.operators import merge as merge_op
-
         source, schema = stored(source), self.schema()
         plan = merge_op.plan(
             self._internal(), schema, source, on, clauses,
@@ -738,6 +779,47 @@ class VersionedTable:
         return self._rewrite(zorder.cluster(self.read(), columns, files, bits=bits), "optimize",
                              {"zorder_by": list(columns), "files": files})
 
+    def erase(self, keys: DataFrame, column: str) -> list[str] | None:
+        """Remove every trace of the rows whose ``column`` is among ``keys`` (one column).
+
+        The records that hold such rows are found in all versions. Only those are written anew,
+        without them, as one version; the others stay as they are. Versions that read any of the
+        old records raise from now on. Old records that this handle wrote are deleted. The
+        directories of the others are returned: they hold erased rows until their owner deletes
+        them. ``None`` means that no record holds such a row. NULL keys erase nothing.
+        """
+        schema, key = self.schema(), F.col(keys.columns[0])
+        stored_as = next(_physical(f) for f in schema.fields if f.name.lower() == column.lower())
+        wanted = stored(keys.where(key.isNotNull()).select(key.alias("_erased")).distinct())
+        if not any(e["attempt"] for e in self.log):
+            return None
+        fields = [*self._record_schema(schema).fields, T.StructField(VERSION, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+        everything = self.spark.read.schema(T.StructType(fields)).parquet(escape_glob(self.rows_path))
+        found = everything.join(wanted, F.col(f"`{stored_as}`") == F.col("_erased"), "left_semi")
+        held = {(r[VERSION], r[ATTEMPT]) for r in found.select(VERSION, ATTEMPT).distinct().collect()}
+        if not held:
+            return None
+        attempts = {attempt for _, attempt in held}
+        readers = [e["version"] for e in self.log if attempts & {s["attempt"] for s in self._segment(e["version"])}]
+        current, oldest = self.version, max([self.log[-1]["oldest_readable"], *(v + 1 for v in readers)])
+        old = [e for e in self._segment(current) if e["attempt"] in attempts]
+        version, attempt = self._next_version(), uuid.uuid4().hex[:12]
+        rows = self._internal().where(F.col(VERSION).isin([e["version"] for e in old]))
+        kept = rows.join(wanted, F.col(f"`{column}`") == F.col("_erased"), "left_anti")
+        # The old records may also end rows of records that stay.
+        ends = everything.where(F.col(ATTEMPT).isin([e["attempt"] for e in old]) & F.col(ENDS_ROW_ID).isNotNull())
+        ends = ends.select(F.lit(None).cast("bigint").alias(ROW_ID), ENDS_VERSION, ENDS_ROW_ID)
+        replaced = rows.count()
+        added, _ = self._write(self._records_from(kept, schema).unionByName(ends, allowMissingColumns=True), version, attempt)
+        self._commit("erase", attempt=attempt, rows_added=added, rows_removed=replaced, oldest_readable=oldest,
+                     parameters={"column": column, "rewritten": [e["attempt"] for e in old]})
+        context, left = self.spark.sparkContext, []
+        for directory, own in sorted((self._attempt_dir(v, a), a in self.written) for v, a in held):
+            path = context._jvm.org.apache.hadoop.fs.Path(directory)
+            if not own or not path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True):
+                left.append(directory)
+        return left
+
     def vacuum_plan(self, retention_hours: float = DEFAULT_RETENTION_HOURS,
                     now: datetime | None = None) -> DataFrame:
         """Which versions a vacuum with this retention keeps readable (nothing is changed)."""

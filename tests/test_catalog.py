@@ -4,6 +4,7 @@ import uuid
 import pytest
 
 from tablewright import TableError, VersionedTable
+from tablewright.operators.merge import WhenMatchedUpdate, WhenNotMatchedInsert
 from tablewright.tables import catalog
 
 SCHEMA = "id BIGINT, v STRING"
@@ -45,3 +46,39 @@ def test_create_at_location_refuses_existing_data(spark, workdir):
     with pytest.raises(TableError):
         catalog.create_at(spark, name("again"), location, df)
     assert VersionedTable(spark, location).count() == 1
+
+
+def test_sql_by_name_gives_current_rows(spark, workdir):
+    n, path = name("live"), os.path.join(workdir, "it's a path")
+
+    def rows():
+        return sorted((tuple(r) for r in spark.sql(f"SELECT * FROM {n}").collect()), key=str)
+
+    t = catalog.create_at(spark, n, path, spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
+    assert rows() == [(1, "a"), (2, "b")]
+    t.append(spark.createDataFrame([(3, "c"), (3, "c")], SCHEMA))
+    t.delete("id = 1")
+    assert rows() == [(2, "b"), (3, "c"), (3, "c")]
+    other = VersionedTable(spark, path)  # a handle that doesn't know the name
+    other.merge(spark.createDataFrame([(2, "x"), (4, "d")], SCHEMA), ["id"], [WhenMatchedUpdate(all=True), WhenNotMatchedInsert(all=True)])
+    assert rows() == [(2, "x"), (3, "c"), (3, "c"), (4, "d")]
+    t.add_columns([("w", "int")], first=True)
+    t.drop_columns(["v"])
+    t.append(spark.createDataFrame([(7, 5)], "w int, id bigint"))
+    assert rows() == [(7, 5), (None, 2), (None, 3), (None, 3), (None, 4)]
+    assert spark.sql(f"SELECT max(w) FROM {n} WHERE id > 4").first()[0] == 7
+    t.delete()
+    assert rows() == []
+    catalog.drop(spark, n)
+    assert not spark.catalog.tableExists(n) and t.version == 7
+
+
+def test_a_table_without_columns_gets_its_view_later(spark):
+    n = name("empty")
+    t = catalog.create_managed(spark, n)
+    assert catalog.exists(spark, n)
+    t.append(spark.createDataFrame([(1, "a")], SCHEMA), merge_schema=True)
+    assert spark.sql(f"SELECT v FROM {n}").collect() == [("a",)]
+    with pytest.raises(TableError):
+        catalog.create_managed(spark, n)
+    catalog.drop(spark, n)
