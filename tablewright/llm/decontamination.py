@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.runs import small_batches
-from tablewright.llm.storage import shared_folder
+from tablewright.storage import shared_folder
 from tablewright.llm.words import ALPHANUMERIC, WordHasher, Words
 
 PART_BYTES = 2 << 20

@@ -20,9 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tablewright.llm.encoding import text_encoder
+from tablewright.llm.runs import small_batches
 
-#: Tokens after which a shard is packed. More give closer neighbours and need more memory.
-SHARD_TOKENS = 1 << 21
+#: Tokens and documents after which a shard is packed. More give closer neighbours, but need more
+#: memory, and each window ranks all documents of its shard.
+SHARD_TOKENS, SHARD_DOCUMENTS = 1 << 21, 1 << 14
 #: BM25's saturation of repeated terms and its share of length normalisation.
 K1, B = 1.2, 0.75
 #: Terms in more than this share of a shard's documents have a weight for every document, which is faster to add up
@@ -95,21 +97,24 @@ def pack_shard(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int,
             seed = next_seed
             unused[seed] = False
             yield from place(seed, 0)
-        ranked = np.where(unused, index.scores(seed), -1.0)
-        seed = None
+        # What doesn't fit now won't fit later in this window, so one walk down the ranking fills it.
+        ranked = np.flatnonzero(unused)
+        ranked = ranked[np.argsort(-index.scores(seed)[ranked], kind="stable")]
+        seed, at = None, 0
         while room < window:
-            fitting = np.where(lengths <= room, ranked, -1.0)
-            best = int(fitting.argmax())
-            cut = fitting[best] < 0
-            if cut:
-                best = int(ranked.argmax())
-                if ranked[best] < 0:
-                    return
-            unused[best], ranked[best] = False, -1.0
-            yield from place(best, 0)
-            if cut:
-                seed = best
+            fits = lengths[ranked[at:]] <= room
+            if not fits.any():
                 break
+            at += int(fits.argmax()) + 1
+            unused[ranked[at - 1]] = False
+            yield from place(int(ranked[at - 1]), 0)
+        if room < window:
+            left = ranked[unused[ranked]]
+            if not len(left):
+                return
+            seed = int(left[0])
+            unused[seed] = False
+            yield from place(seed, 0)
         while next_seed < len(docs) and not unused[next_seed]:
             next_seed += 1
 
@@ -125,7 +130,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, window: int =
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = text_encoder(vocabulary).encode, struct.pack("<I", end_id)
+        encode, end = text_encoder(vocabulary).encode_all, struct.pack("<I", end_id)
         first_sequence = TaskContext.get().partitionId() << 40
         doc_ids, shard, tokens = [], [], 0
 
@@ -139,12 +144,12 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, window: int =
             first_sequence += last + 1
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), SCHEMA.types, strict=True)], schema=SCHEMA)
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+        for batch in small_batches(batches):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
                 doc_ids.append(doc_id)
-                shard.append(np.frombuffer(encode(text.as_py() or "") + end, "<u4"))
+                shard.append(np.frombuffer(ids + end, "<u4"))
                 tokens += len(shard[-1])
-                if tokens >= SHARD_TOKENS:
+                if tokens >= SHARD_TOKENS or len(shard) >= SHARD_DOCUMENTS:
                     yield from packed()
                     doc_ids, shard, tokens = [], [], 0
         if shard:

@@ -6,7 +6,7 @@ the low 32 bits of the xxHash-64 of its content (the public "seekable" layout, s
 zstandard tools read the files too). A frame holds ids as little-endian unsigned 32-bit
 integers. Readers fetch the table from the end of the file and then only the frames asked for.
 
-``write_token_files`` also returns an index with one row per document, which is all that a
+Beside the files, ``index`` holds a Parquet table with one row per document, which is all that a
 reader needs to find it.
 """
 
@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.encoding import text_encoder
-from tablewright.llm.storage import shared_folder, stored
+from tablewright.llm.runs import small_batches
+from tablewright.storage import shared_folder, stored
 
 SKIPPABLE_FRAME = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
@@ -103,7 +104,8 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
     Returns the index: ``doc_id, file, frame, n_tokens, start``, where ``start`` counts the ids
     of all documents before it. A null text has only the end id. Null ``doc_id`` values come
     first, and rows with equal ids keep one fixed order. Other columns are ignored. No rows
-    give no files. ``folder`` defaults to a new one in the session's shared folder.
+    give no files. ``folder`` defaults to a new one in the session's shared folder. The index
+    is also kept there as ``index``; a folder that has one already raises an error.
 
     Each task streams its range of documents into files of its own under new names, so a
     task that runs again leaves an unlisted file and never a damaged one.
@@ -111,13 +113,13 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
     folder = folder or shared_folder(docs.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = text_encoder(vocabulary).encode, struct.pack("<I", end_id)
+        encode, end = text_encoder(vocabulary).encode_all, struct.pack("<I", end_id)
         part, start, writer = TaskContext.get().partitionId(), 0, None
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
                 writer = writer or FrameWriter(folder)
-                ids = encode(text.as_py() or "") + end
+                ids += end
                 rows.append((doc_id, writer.file, writer.add(ids), len(ids) // 4, part, start))
                 start += len(ids) // 4
                 if writer.n_bytes >= FILE_BYTES:
@@ -140,9 +142,11 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
     parts = index.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
-    return index.join(parts, "part").select(
+    placed = index.join(parts, "part").select(
         "doc_id", "file", "frame", "n_tokens", (F.col("before") + F.col("part_start")).alias("start")
     )
+    placed.write.parquet(f"{folder}/index")
+    return docs.sparkSession.read.schema(placed.schema).parquet(f"{folder}/index")
 
 
 def read_token_files(index: DataFrame) -> DataFrame:
