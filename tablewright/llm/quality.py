@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Labelled documents that training uses at most, passes over them, and batches at least.
 MOST_LABELLED, PASSES, LEAST_BATCHES = 6_000, 6, 800
@@ -21,11 +23,15 @@ BATCH = 32
 
 
 def _bytes(texts: pa.Array) -> list[np.ndarray]:
-    """The bytes of each text, with zeros up to a whole number of pooled stretches."""
+    """The bytes of each text, with zeros up to a whole number of pooled stretches.
+
+    At least ``CHUNK - STEP`` of these zeros end a text, so that the last chunks, which reach
+    beyond it, hold nothing of it and can be left out.
+    """
     out = []
     for text in texts.cast(pa.large_binary()):
         data = np.frombuffer(text.as_buffer() or b"", np.uint8) if text.is_valid else np.zeros(0, np.uint8)
-        size = STEP * POOL * max(1, -(-len(data) // (STEP * POOL)))
+        size = STEP * POOL * -(-(len(data) + CHUNK - STEP) // (STEP * POOL))
         out.append(np.concatenate([data, np.zeros(size - len(data), np.uint8)]))
     return out
 
@@ -50,7 +56,11 @@ class QualityModel:
         vectors = w["vectors"][text]
         n = (len(text) - CHUNK + STEP) // STEP
         chunks = np.lib.stride_tricks.as_strided(vectors, (n, CHUNK * VECTOR), (STEP * vectors.strides[0], vectors.strides[1]), writeable=False)
-        out = (np.ascontiguousarray(chunks) @ w["filters"]).reshape(-1, POOL, FILTERS)
+        out = np.ascontiguousarray(chunks) @ w["filters"]
+        ends = np.cumsum([len(d) // STEP for d in data])
+        for back in range(1, CHUNK // STEP):
+            out[ends - back] = -np.inf  # these chunks reach into the next text
+        out = out.reshape(-1, POOL, FILTERS)
         if not train:
             return np.maximum(out.max(axis=1) + w["shift"], 0), None, None, None
         at = out.argmax(axis=1)
@@ -115,6 +125,7 @@ class QualityModel:
         return self
 
 
-def quality_model(table: pa.Table) -> QualityModel:
-    """Train on ``table(text, y)``."""
+def quality_model(labelled: DataFrame) -> QualityModel:
+    """Train on the rows of ``labelled(text, y)``, which the driver holds all."""
+    table = labelled.orderBy(F.xxhash64("text"), "text").toArrow()
     return QualityModel().fit(table["text"].combine_chunks().cast(pa.string()), table["y"].to_numpy().astype(np.float32))

@@ -10,12 +10,18 @@ trees did not see, turns margins into probabilities.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tablewright.llm.runs import small_batches
 from tablewright.llm.trees import BoostedTrees, IsotonicCurve
 from tablewright.llm.words import ALPHANUMERIC, WordHasher, Words
+from tablewright.storage import stored
 
 #: Labelled documents that training uses at most.
 MOST_LABELLED = 12_000
@@ -48,52 +54,69 @@ def _among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
     return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
 
 
-def _distinct(texts: pa.Array, stem: int | None) -> list[np.ndarray]:
-    """Each text's distinct words, or their first ``stem`` bytes, without the arrays they came from."""
-    hasher = WordHasher(ALPHANUMERIC, () if stem is None else (stem,))
-    return [np.unique(w.hashes if stem is None else w.stems[0]) for w in hasher(texts)]
-
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    """``kind, word, n0, ones0, n1, ones1``: texts with each word, and those labelled 1, in either half.
 
-def telling(kinds: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    """Hashes that texts labelled 1 have so much more often that chance can't explain it.
+    Kind 0 has hashes of whole words, the others of first letters, by the lengths in ``STEMS``.
+    """
 
-    ``kinds`` has each text's distinct hashes. The test is the log-likelihood ratio, with a
-    bound that grows with the number of hashes tested.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(ALPHANUMERIC, STEMS)
+        for batch in small_batches(batches):
+            y, half = batch["y"].to_numpy(), batch["half"].to_numpy()
+            texts = [[np.unique(values) for values in (w.hashes, *w.stems)] for w in hasher(batch["text"])]
+            for kind, own in enumerate(zip(*texts, strict=True)):
+                row = np.repeat(np.arange(len(own)), [len(values) for values in own])
+                words, at = np.unique(np.concatenate(own), return_inverse=True)
+                counts = [np.bincount(at, (half[row] == h) * weight[row], len(words)) for h in (0, 1) for weight in (np.ones(len(y)), y)]
+                columns = [np.full(len(words), kind), words.view(np.int64), *(c.astype(np.int64) for c in counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    names = ["kind", "word", "n0", "ones0", "n1", "ones1"]
+    counted = labelled.mapInArrow(count, ", ".join(f"{name} long" for name in names))
+    return counted.groupBy("kind", "word").agg(*(F.sum(name).alias(name) for name in names[2:]))
+
+
+def telling_words(counts: DataFrame, n: str, ones: str, share: float) -> list[np.ndarray]:
+    """For each kind, hashes that texts labelled 1 have so much more often that chance can't explain it.
+
+    ``n`` and ``ones`` are the columns of ``_word_counts`` to go by, ``share`` the part of all texts
+    that is labelled 1. The test is the log-likelihood ratio, with a bound that grows with the
+    number of words tested.
     """
-    everything = np.concatenate([np.zeros(0, np.uint64), *kinds])
-    label = np.repeat(y, [len(k) for k in kinds])
-    values, at = np.unique(everything, return_inverse=True)
-    ones = np.bincount(at, label, len(values))
-    count = np.bincount(at, minlength=len(values))
-    if not len(values) or not 0 < y.sum() < len(y):
-        return values[:0]
-    base, share = y.mean(), ones / count
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = 2 * (ones * np.log(share / base) + np.nan_to_num((count - ones) * np.log((1 - share) / (1 - base))))
-    return values[(share > max(0.5, 2 * base)) & (ratio > 1.75 * np.log(len(values)))]
+    tested = counts.withColumns({"n": F.expr(n), "ones": F.expr(ones)}).where("n > 0")
+    lexicon = [np.zeros(0, np.uint64) for _ in range(len(STEMS) + 1)]
+    if not 0 < share < 1:
+        return lexicon
+    sizes = {row["kind"]: row["count"] for row in tested.groupBy("kind").count().collect()}
+    own, rest = F.col("ones") / F.col("n"), F.col("n") - F.col("ones")
+    others = F.when(rest > 0, rest * F.log((1 - own) / (1 - share))).otherwise(0)
+    limits = F.get(F.lit([1.75 * float(np.log(sizes.get(kind, 1))) for kind in range(len(lexicon))]), F.col("kind").cast("int"))
+    found = tested.where((own > max(0.5, 2 * share)) & (2 * (F.col("ones") * F.log(own / share) + others) > limits))
+    table = found.select("kind", "word").toArrow()
+    kinds, words = (table[name].to_numpy() for name in ("kind", "word"))
+    return [np.sort(words[kinds == kind].view(np.uint64)) for kind in range(len(lexicon))]
 
 
 class ToxicityModel:
     """``model(texts)`` gives a probability for each text; null texts count as empty."""
 
-    def __init__(self, texts: pa.Array, y: np.ndarray):
+    def __init__(self) -> None:
         self.insults, self.you = _hashes(INSULTS), _hashes(SECOND_PERSON)
-        half = np.arange(len(y)) % 2 == 0
-        first, second, whole = [], [], []
-        for size in (None, *STEMS):
-            kind = _distinct(texts, size)
-            for lexicon, rows in ((first, half), (second, ~half), (whole, half | ~half)):
-                lexicon.append(telling([k for k, own in zip(kind, rows, strict=True) if own], y[rows]))
-        x = np.zeros((len(y), N_FEATURES))
-        for self.lexicon, measured in ((first, ~half), (second, half)):
-            x[measured] = self.features(texts.filter(pa.array(measured, pa.bool_())))
-        self.lexicon = whole
+        self.lexicon: list[np.ndarray] = []
+        self.curve: IsotonicCurve | None = None
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> ToxicityModel:
+        """Fit trees and curve on features; no rows change nothing."""
+        if not len(y):
+            return self
         # Every row gets a margin from trees that did not see it; those fit the curve.
         fold, margins = np.arange(len(y)) // 2 % 4, np.zeros(len(y))
         for k in range(4):
             margins[fold == k] = BoostedTrees().fit(x[fold != k], y[fold != k]).margins(x[fold == k])
         self.trees = BoostedTrees().fit(x, y)
-        self.curve = IsotonicCurve(margins, y) if len(y) else None
+        self.curve = IsotonicCurve(margins, y)
+        return self
 
     def _row(self, words: Words, disguised: Words, counts: np.ndarray) -> list[float]:
         n, size = max(1, len(words.hashes)), max(1, int(counts.sum()))
@@ -127,6 +150,29 @@ class ToxicityModel:
         return self.curve(self.trees.margins(self.features(texts))).tolist()
 
 
-def toxicity_model(table: pa.Table) -> ToxicityModel:
-    """Train on ``table(text, y)``. Without labelled texts every score is 0."""
-    return ToxicityModel(table["text"].combine_chunks().cast(pa.string()), table["y"].to_numpy().astype(float))
+def toxicity_model(labelled: DataFrame) -> ToxicityModel:
+    """Train on ``labelled(text, y)``. Without labelled texts every score is 0.
+
+    Words are counted and features computed in tasks: the driver gets the lexicon's hashes and
+    ``N_FEATURES`` numbers for each text.
+    """
+    labelled = stored(labelled.select("text", "y", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)).alias("half")))
+    halves = {row["half"]: row for row in labelled.groupBy("half").agg(F.count("*").alias("n"), F.sum("y").alias("ones")).collect()}
+    n, ones = (np.array([halves[h][name] if h in halves else 0 for h in (0, 1)], float) for name in ("n", "ones"))
+    counts, model = stored(_word_counts(labelled)), ToxicityModel()
+    lexicons = [telling_words(counts, f"n{h}", f"ones{h}", ones[h] / max(1, n[h])) for h in (0, 1)]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            half, x = batch["half"].to_numpy(), np.zeros((len(batch), N_FEATURES))
+            for h in (0, 1):
+                # Each half is measured with the lexicon of the other one.
+                model.lexicon = lexicons[1 - h]
+                x[half == h] = model.features(batch["text"].filter(pa.array(half == h)))
+            yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.list_(pa.float64())), batch["y"], batch["place"]], ["x", "y", "place"])
+
+    placed = labelled.withColumn("place", F.xxhash64("text"))
+    table = placed.mapInArrow(measure, "x array<double>, y double, place long").orderBy("place").toArrow()
+    model.lexicon = telling_words(counts, "n0 + n1", "ones0 + ones1", ones.sum() / max(1, n.sum()))
+    x = table["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, N_FEATURES)
+    return model.fit(x, table["y"].to_numpy())

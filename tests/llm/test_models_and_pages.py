@@ -10,7 +10,7 @@ import zstandard
 from tablewright.llm.labelled import labelled_texts, scored, without_high_scores
 from tablewright.llm.page_blocks import page_blocks, visible_text
 from tablewright.llm.page_content import Forest, content_model, extract_main_text, main_texts
-from tablewright.llm.quality import QualityModel
+from tablewright.llm.quality import CHUNK, POOL, STEP, QualityModel
 from tablewright.llm.toxicity import toxicity_model
 from tablewright.llm.warc import derive_records, digest, split_record, warc_record, write_warc_files
 
@@ -31,19 +31,47 @@ def test_quality_on_held_out_texts():
     assert len(odd) == 3 and all(0 <= p <= 1 for p in odd)
 
 
-def test_toxicity_on_held_out_texts():
+def test_scores_depend_on_the_text_alone():
+    texts = ["", "short", "x" * 243, "y" * 244, "z" * 256, *(text(int(rng.integers(1, 400))) for _ in range(60))]
+    model = QualityModel()
+    model.weights["outer"] *= 20
+    alone = [model(pa.array([t]))[0] for t in texts]
+    order = rng.permutation(len(texts))
+    together = model(pa.array([texts[i] for i in order]))
+    assert np.abs(np.array(together) - np.array(alone)[order]).max() < 1e-5 and np.std(alone) > 0.01
+
+
+def plain_probability(model, value):
+    """The network's forward pass, one chunk at a time."""
+    w, data = model.weights, list(value.encode())
+    size = STEP * POOL * -(-(len(data) + CHUNK - STEP) // (STEP * POOL))
+    data += [0] * (size - len(data))
+    tops = []
+    for start in range(0, size, STEP * POOL):
+        chunks = [data[k : k + CHUNK] for k in range(start, start + STEP * POOL, STEP) if k + CHUNK <= size]
+        tops.append(np.maximum(np.max([w["vectors"][c].ravel() @ w["filters"] for c in chunks], axis=0) + w["shift"], 0))
+    hidden = np.maximum(np.concatenate([np.max(tops, axis=0), np.mean(tops, axis=0)]) @ w["inner"] + w["inner_shift"], 0)
+    return 1 / (1 + np.exp(-(hidden @ w["outer"] + w["outer_shift"])[0]))
+
+
+def test_quality_equals_a_plain_forward_pass():
+    model, texts = QualityModel(), ["", "ä b", text(10), text(300)]
+    assert np.allclose(model(pa.array(texts)), [plain_probability(model, t) for t in texts], atol=1e-5)
+
+
+def test_toxicity_on_held_out_texts(spark):
     y = np.arange(600) % 4 == 0
     texts = [f"{text(30)} {'you idiot' if k % 8 else 'zorgl' + 'aeiou'[k % 5]} {text(30)}" if bad else text() for k, bad in enumerate(y)]
-    model = toxicity_model(pa.table({"text": texts[:450], "y": y[:450].astype(float)}))
+    model = toxicity_model(spark.createDataFrame(list(zip(texts[:450], y[:450].astype(float).tolist(), strict=True)), "text string, y double"))
     assert ((np.array(model(pa.array(texts[450:]))) >= 0.3) == y[450:]).mean() > 0.95
     assert model(pa.array([None, ""], pa.string()))[0] < 0.3
-    assert toxicity_model(pa.table({"text": pa.array([], pa.string()), "y": pa.array([], pa.float64())}))(pa.array(["a"])) == [0.0]
+    assert toxicity_model(spark.createDataFrame([], "text string, y double"))(pa.array(["a"])) == [0.0]
 
 
 def test_scores_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (None, 1), (3, None)], "doc_id long, toxic int")
-    assert labelled_texts(docs, labels, "toxic", 10).to_pylist() == [{"text": "a", "y": 1.0}]
+    assert [r.asDict() for r in labelled_texts(docs, labels, "toxic", 10).collect()] == [{"text": "a", "y": 1.0}]
     model = QualityModel()
     assert sorted((r["doc_id"] or 0) for r in scored(docs, model).where("score between 0 and 1").collect()) == [0, 1, 1, 2]
     assert without_high_scores(docs, model, 1.1).count() == 4 and without_high_scores(docs, model, 0.0).count() == 0
