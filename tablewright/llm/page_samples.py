@@ -23,7 +23,7 @@ ARTICLES = ['<article data-content="1">{}</article>', '<article class="post" dat
 PARTS = ["<p>{text}</p>"] * 6 + ["<p>{line}</p>", "<p>{word}.</p>", "<p><b>{text}<br><p>{text}", "<h2>{title}</h2>", "<ul><li>{line}</li><li>{text}</li></ul>", "<ol><li>{line}<li>{line}</ol>", "<blockquote><p>{text}</p></blockquote>", "<pre>{text}</pre>", "<table><tr><td>{word}<td>{line}</table>", "<figure><figcaption>{line}</figcaption></figure>", "<div><p>{text}</p><p>{line}</p></div>", '<p>{text} <a href="/x">{word}</a> {text}</p>', "<section><h3>{title}</h3><p>{text}</p></section>", "<header><h1>{title}</h1></header>"]
 
 
-def labelled_pages(count: int = 300, seed: int = 11) -> list[str]:
+def labelled_pages(count: int = 400, seed: int = 11) -> list[str]:
     rng = Random(seed)
 
     def words(low: int, high: int) -> str:
@@ -48,8 +48,9 @@ def labelled_pages(count: int = 300, seed: int = 11) -> list[str]:
 
     pages = []
     for _ in range(count):
-        parts = [fill(rng.choice(PARTS)) for _ in range(rng.randint(1, 14))]
-        if rng.random() < 0.7:
+        short = rng.random() < 0.25
+        parts = [fill("<p>{text}</p>")] if short else [fill(rng.choice(PARTS)) for _ in range(rng.randint(1, 14))]
+        if rng.random() < (0.3 if short else 0.7):
             parts.insert(0, fill("<h1>{title}</h1>"))
         if rng.random() < 0.3:
             parts.insert(rng.randint(0, len(parts)), other("advert", "share", "form", often=0.4))
@@ -60,5 +61,8 @@ def labelled_pages(count: int = 300, seed: int = 11) -> list[str]:
         else:
             before, after = other("notice", often=0.3) + other("top", "nav", "advert"), other("comments", often=0.3) + other("side", "form", "end")
             body = f'<body data-content="0">{before}{rng.choice(ARTICLES).format("".join(parts))}{after}</body>'
-        pages.append(f'<html data-content="0"><head><title>{words(3, 8)}</title></head>{body}</html>')
+        if rng.random() < 0.2:  # a fragment without a frame
+            pages.append(body.removeprefix('<body data-content="0">').removesuffix("</body>"))
+        else:
+            pages.append(f'<html data-content="0"><head><title>{words(3, 8)}</title></head>{body}</html>')
     return pages

@@ -102,7 +102,7 @@ def secret_spans(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
 
     ``start`` and ``stop`` count code points of ``text``; ``kind`` is a place in ``KINDS``. The
     patterns' spans are all listed; a span of kind ``random`` overlaps none of them. A null or
-    empty text has none. ``samples(word, secret)`` defaults to ``labelled_samples(docs)``.
+    empty text has none. Repeated rows are all returned, and an input column ``spans`` is replaced. ``samples(word, secret)`` defaults to ``labelled_samples(docs)``.
     """
     ratios = F.lit(pair_ratios(samples if samples is not None else labelled_samples(docs)))
     text = F.coalesce("text", F.lit(""))
@@ -111,11 +111,14 @@ def secret_spans(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
     spans = [_of_kind(found[kind], k) for k, kind in enumerate(PATTERNS)]
 
     def ratio(word: Column) -> Column:
-        def add(total: Column, i: Column) -> Column:
-            first, second = (_place(F.substring(word, i + k, F.lit(1))) for k in (0, 1))
-            return total + F.get(ratios, first * (len(ALPHABET) + 1) + second)
+        """One walk over the characters: the place of the last one and the sum so far."""
 
-        return F.aggregate(F.sequence(F.lit(1), F.length(word) - 1), F.lit(0.0), add) / (F.length(word) - 1)
+        def add(state: Column, char: Column) -> Column:
+            pair = F.get(ratios, state["last"] * (len(ALPHABET) + 1) + _place(char))
+            return F.struct(_place(char).alias("last"), (state["total"] + F.when(state["last"] >= 0, pair).otherwise(0.0)).alias("total"))
+
+        start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total"))
+        return F.aggregate(F.split(word, ""), start, add, lambda state: state["total"]) / (F.length(word) - 1)
 
     column, words = "spans", "words_"
     while words in docs.columns:
@@ -139,7 +142,8 @@ def listed(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """Put ``mask`` in place of every span that ``secret_spans`` finds in ``text``.
 
-    Overlapping spans share one mask. All rows and all other columns stay as they are.
+    Overlapping spans share one mask. All rows, repeated ones too, and all other columns stay as
+    they are.
     """
     inner = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
     text = F.col("text")

@@ -9,7 +9,7 @@ import zstandard
 
 from tablewright.llm.labelled import labelled_texts, scored, without_high_scores
 from tablewright.llm.page_blocks import page_blocks, visible_text
-from tablewright.llm.page_content import Forest, content_model, extract_main_text, main_texts
+from tablewright.llm.page_content import ContentModel, Forest, content_model, extract_main_text, main_texts
 from tablewright.llm.quality import CHUNK, POOL, STEP, QualityModel
 from tablewright.llm.toxicity import toxicity_model
 from tablewright.llm.warc import derive_records, digest, split_record, warc_record, write_warc_files
@@ -92,6 +92,32 @@ def test_main_text_of_common_layouts(spark):
     assert [r["text"] for r in got][:3] == [wanted, "", ""] and len(got) == 4
 
 
+def test_short_articles_keep_their_text():
+    pages, wanted = [], []
+    for words in (3, 12, 40, 150):
+        for tag in ("article", "main", "div class=content", "div id=article-body"):
+            for heading in ("", "<h1>A title</h1>"):
+                for before, after in (("", ""), ("<nav><a href=/>Home</a> <a href=/x>More</a></nav>", f"<footer><p>{text(8)}</p></footer>")):
+                    for frame in ("{}", "<html><head><title>T</title></head><body>{}</body></html>"):
+                        own = text(words)
+                        pages.append(frame.format(f"{before}<{tag}>{heading}<p>{own}</p></{tag.split()[0]}>{after}"))
+                        wanted.append(f"A title {own}" if heading else own)
+    got = main_texts(content_model(), pages)
+    assert [page for page, a, b in zip(pages, got, wanted, strict=True) if a != b] == []
+
+
+def test_marginals_equal_sums_over_all_labellings():
+    forest = Forest([page_blocks("<div class=menu><p>one two</p></div><article><p>three. four<ul><li>five</ul></article>")[0]])
+    model = ContentModel()
+    model.weights, model.pairs = rng.standard_normal(len(model.weights)), rng.standard_normal(model.pairs.shape)
+    n, total, sums = len(forest.x), 0.0, np.zeros(len(forest.x))
+    for labels in np.ndindex(*[2] * n):
+        score = sum(forest.x[i] @ model.weights for i in range(n) if labels[i])
+        score += sum(model.pairs[forest.kind[i], labels[forest.parent[i]], labels[i]] for i in range(n) if forest.depth[i])
+        total, sums = total + np.exp(score), sums + np.exp(score) * np.array(labels)
+    assert np.allclose(model.beliefs(forest)[0][:, 1], sums / total)
+
+
 def test_marks_after_long_attributes_count():
     long = f"""<div data-state='{{"html": "<i class=menu>{"x" * 2000}"}}' class="comments" hidden>"""
     short = '<div class="comments" hidden>'
