@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.storage import stored
 
 
-class UnionFind(dict):
-    """Small groups within a task: ``find`` gives the smallest member of a group."""
-
-    def find(self, x: int) -> int:
-        while (up := self.setdefault(x, x)) != x:
-            self[x] = x = self.setdefault(up, up)
-        return x
-
-    def join(self, pairs: Iterable[tuple[int, int]]) -> None:
-        for a, b in pairs:
-            a, b = self.find(a), self.find(b)
-            if a != b:
-                self[max(a, b)] = min(a, b)
-
-    def forest(self) -> list[tuple[int, int]]:
-        """One pair for each member but the smallest of its group."""
-        return [(x, self.find(x)) for x in list(self) if self.find(x) != x]
+def smallest_members(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ends of links ``a[i]`` to ``b[i]`` that a task holds, each once, and the smallest one of its group."""
+    ends, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = place[: len(a)], place[len(a) :]
+    root = np.arange(len(ends))
+    while True:
+        low, after = np.minimum(root[a], root[b]), root.copy()
+        for tied in (root[a], root[b]):
+            np.minimum.at(after, tied, low)
+        after = after[after]
+        if (after == root).all():
+            return ends, ends[root]
+        root = after
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,8 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate: the first ties each node's larger neighbours to
     its smallest one, the second ties its smaller neighbours to the smallest. The number of
-    rounds grows with the logarithm of the longest path. Minima are pre-aggregated, and the
-    joins can be split where one node has most of the links.
+    rounds grows with the logarithm of the longest path. Each step is stored, so plans stay short,
+    and Spark knows the size of the tables of minima: it sends small ones to all tasks, and can
+    split the join with a large one where a node has most of the links.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     edges, seen = stored(edges.where("u > v").distinct()), None
@@ -50,9 +46,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         seen = state
         both = edges.union(edges.select("v", "u"))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m"))
+        lowest = stored(both.groupBy("u").agg(F.min("v").alias("m")))
         large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
-        large = large.distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        large = stored(large.distinct())
+        lowest = stored(large.groupBy("u").agg(F.min("v").alias("m")))
         small = large.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(small.union(lowest).distinct())

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.components import UnionFind, connected_components
+from tablewright.llm.components import connected_components, smallest_members
 from tablewright.llm.runs import key_runs
 from tablewright.storage import stored
 
@@ -56,7 +56,8 @@ class IntervalJoin:
     def __init__(self, rows: np.ndarray, lengths: np.ndarray, copies: np.ndarray, places: np.ndarray, cosine: float):
         self.rows, self.lengths, self.copies, self.places = rows, lengths, copies, places
         self.cosine, self.reach = cosine, sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
-        self.links, self.groups = np.zeros(len(rows), np.int64), UnionFind()
+        self.links = np.zeros(len(rows), np.int64)
+        self.tied: list[tuple[np.ndarray, np.ndarray]] = []
 
     def join(self, a: slice, b: slice) -> None:
         """Recursively join the rows of two ranges that are equal or don't overlap."""
@@ -89,9 +90,14 @@ class IntervalJoin:
         self.links[a] += linked @ self.copies[b]
         if a != b:
             self.links[b] += self.copies[a] @ linked
-        for i in np.flatnonzero(linked.any(axis=1)).tolist():
-            partners = np.flatnonzero(linked[i]) + b.start
-            self.groups.join((i + a.start, j) for j in partners.tolist())
+        i, j = np.nonzero(linked)
+        if len(i):
+            self.tied.append(smallest_members(i + a.start, j + b.start))
+
+    def groups(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each linked row, and the smallest row of its group."""
+        nothing = np.zeros(0, np.int64)
+        return smallest_members(*(np.concatenate([nothing, *ends]) for ends in zip(*self.tied, strict=True)) if self.tied else (nothing, nothing))
 
 
 def embedding_links(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -183,8 +189,7 @@ def embedding_links(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
             else:
                 middle = int((run["interval"].to_numpy() == run["first"][0].as_py()).sum())
                 joined.join(slice(0, middle), slice(middle, len(run)))
-            keys, linked = run["key"].to_numpy(), np.flatnonzero(joined.links)
-            roots = np.array([joined.groups.find(i) for i in linked.tolist()], np.int64)
+            keys, (linked, roots) = run["key"].to_numpy(), joined.groups()
             yield pa.RecordBatch.from_arrays([pa.array(keys[linked]), pa.array(joined.links[linked]), pa.array(keys[roots])], ["a", "links", "b"])
 
     near_rows = sequence.join(partners, "interval").repartition("first", "second").sortWithinPartitions("first", "second", "interval", "key")

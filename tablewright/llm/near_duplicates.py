@@ -7,8 +7,8 @@ signature values, corrected for values that agree by chance, estimates their sim
 Groups that these estimates join are small enough to compare on their full sets, which decides.
 
 Equal sets count once from the first step on. Members of a large bucket or group are dealt into
-blocks, and each pair of blocks is compared by itself, so no task holds a whole large group.
-Tasks return links that join a group, never all of its pairs.
+blocks, so no task holds a whole large group; what a few comparisons tie together isn't compared
+again. Tasks return links that join a group, never all of its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.components import UnionFind, connected_components
+from tablewright.llm.components import connected_components, smallest_members
 from tablewright.llm.runs import key_runs, small_batches, sorted_by_group
 from tablewright.storage import stored
 from tablewright.llm.words import SPACED, WordHasher, mixed, shingles
@@ -104,45 +104,59 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.selectExpr("cast(doc_id as long) doc_id", "xxhash64(text) text_key", "text").mapInArrow(sketch, SKETCH)
 
 
-def in_block_pairs(members: DataFrame, group: str, member: str) -> DataFrame:
-    """Deal each group's members into blocks and repeat each for the pairs that its block is in.
+def _compared(df: DataFrame, group: str, compare) -> DataFrame:
+    """``compare(rows)``, on rows equal in ``group``, ``left_block`` and ``right_block``, gives linked pairs.
 
-    Adds ``left_block`` and ``right_block``; rows equal in these and ``group`` are to be
-    compared. A group of up to ``BLOCK`` members is one block, paired with itself.
+    Returns a link ``(a, b)`` from each linked ``set_id`` to the smallest that its rows tie it to.
     """
-    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64(F.col(member), F.lit(1)), F.col("blocks"))
-    return (
-        members.join(sizes, group)
-        .withColumn("block", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("left_block", F.least("block", "other"))
-        .withColumn("right_block", F.greatest("block", "other"))
-        .drop("blocks", "other")
-    )
-
-
-def _links(df: DataFrame, group: str, compare) -> DataFrame:
-    """``compare(rows)`` on every pair of blocks gives pairs of row numbers that are linked."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, int]] = []
+        found, size = [], 0
         for rows in key_runs(batches, group, "left_block", "right_block"):
             if len(rows) < 2:
                 continue
             ids = rows["set_id"].to_numpy()
-            joined = UnionFind()
-            joined.join(zip(*(ids[x].tolist() for x in compare(rows)), strict=True))
-            found += joined.forest()
-            if len(found) > 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
-                found = []
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
+            ends, smallest = smallest_members(*(ids[x] for x in compare(rows)))
+            found.append(np.stack([ends, smallest])[:, ends != smallest])
+            size += found[-1].shape[1]
+            if size > 50_000:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], ["a", "b"])
+                found, size = [], 0
+        if size:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], ["a", "b"])
 
     return sorted_by_group(df, group, "left_block", "right_block").mapInArrow(link, "a long, b long").distinct()
 
 
+def group_links(members: DataFrame, group: str, compare) -> DataFrame:
+    """Links ``(a, b)`` that join all matching ``members(group, set_id, ...)`` of a group.
+
+    A group of more than ``BLOCK`` members is dealt into blocks. Each block is compared with itself
+    and with the group's first member. In a group of near copies that ties nearly all of them
+    together, so they are done. Only the rest is then compared with every block.
+    """
+    sizes = stored(members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("set_id").alias("first")))
+    known = members.join(sizes, group)
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    own = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks"))
+    names = [*members.columns, "left_block", "right_block"]
+    nowhere = F.lit(-1).cast("long")
+    dealt = known.withColumns({"left_block": own, "right_block": nowhere})
+    first = known.where("blocks > 1 and set_id = first").withColumn("left_block", blocks).withColumn("right_block", nowhere)
+    links = stored(_compared(dealt.select(names).union(first.select(names)), group, compare))
+
+    tied = links.select(F.col("a").alias("set_id"), F.col("b").alias("first"))
+    rest = stored(known.where("blocks > 1 and set_id <> first").join(tied, ["set_id", "first"], "left_anti"))
+    if rest.isEmpty():
+        return links
+    left = stored(rest.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).alias("rest_blocks")))
+    rest_blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("rest_blocks") - 1))
+    everyone = known.join(left, group).withColumn("left_block", own).withColumn("right_block", rest_blocks)
+    again = rest.join(left, group).withColumn("right_block", F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("rest_blocks")))
+    again = again.withColumn("left_block", blocks)
+    return links.union(_compared(everyone.select(names).union(again.select(names)), group, compare))
+
+
 def _in_steps(rows: pa.Table, matches) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of matching pairs; steps bound the memory for groups with repeated members."""
     found = [np.zeros((2, 0), np.int64)]
@@ -166,7 +180,7 @@ def candidate_links(sketched: DataFrame, similarity: float) -> DataFrame:
         packed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), -1)
         return _in_steps(rows, lambda x, y: estimated_similarity(packed[x], packed[y]) >= least)
 
-    return _links(in_block_pairs(members, "bucket", "set_id").join(signatures, "set_id"), "bucket", alike)
+    return group_links(stored(members.join(signatures, "set_id")), "bucket", alike)
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -189,7 +203,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def confirmed_links(sets: DataFrame, similarity: float) -> DataFrame:
     """Links between ``set_id`` values of one ``component`` whose full sets are similar enough.
 
-    ``sets`` has ``set_id, hashes`` (binary) and the columns of ``in_block_pairs``.
+    ``sets`` has ``component``, ``set_id`` and ``hashes`` (binary).
     """
     percent = round(100 * similarity)
 
@@ -200,7 +214,7 @@ def confirmed_links(sets: DataFrame, similarity: float) -> DataFrame:
         a, b = np.nonzero(np.triu(100 * both >= percent * (sizes[:, None] + sizes - both), 1))
         return a, b
 
-    return _links(sets, "component", alike)
+    return group_links(sets, "component", alike)
 
 
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -226,7 +240,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     Returns a row for each input row: ``doc_id, text_key`` (a hash of the text), ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` that links reach, itself included) and ``kept``
     (whether that is its own). A row without ``doc_id`` stands alone: its ``component_id`` is
-    null and it is kept. Other columns are ignored.
+    null and it is kept. Very long texts are reduced to sketches like others, one at a time. Other
+    columns are ignored.
     """
     sketched = stored(sketches(docs, width))
     known = sketched.where("n_shingles > 0 and doc_id is not null")
@@ -238,7 +253,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "xxhash64(text) text_key", "text")
     # A repeated row gives its set twice, which changes no link.
     sets = full_sets(texts.join(members, ["doc_id", "text_key"]).drop("doc_id", "text_key"), width)
-    links = confirmed_links(in_block_pairs(stored(sets), "component", "set_id"), similarity)
+    links = confirmed_links(stored(sets), similarity)
 
     found = connected_components(links).withColumnRenamed("node", "set_id")
     placed = known.select("doc_id", "set_id").join(found, "set_id", "left")

@@ -86,12 +86,13 @@ def pair_ratios(samples: DataFrame) -> np.ndarray:
     The place of a pair is ``first * size + second``, with places in ``ALPHABET`` from 1 and 0
     for any other character. Unseen pairs count as half a time seen.
     """
-    at = F.explode(F.sequence(F.lit(1), F.length("word") - 1))
-    pairs = samples.where("length(word) > 1").select("secret", "word", at.alias("at"))
-    first, second = (_place(F.substring("word", F.col("at") + k, F.lit(1))) for k in (0, 1))
+    characters = F.split("word", "")
+    following = F.slice(characters, 2, F.length("word"))
+    pair = F.explode(F.zip_with(characters, following, lambda a, b: F.struct(_place(a).alias("a"), _place(b).alias("b"))))
+    pairs = samples.where("length(word) > 1").select("secret", pair.alias("pair")).where("pair.b is not null")
     size = len(ALPHABET) + 1
     counts = np.full((2, size, size), 0.5)
-    for row in pairs.groupBy("secret", first.alias("a"), second.alias("b")).count().collect():
+    for row in pairs.groupBy("secret", "pair.a", "pair.b").count().collect():
         counts[row["secret"], row["a"], row["b"]] += row["count"]
     chance = np.log(counts / counts.sum(axis=2, keepdims=True))
     return (chance[1] - chance[0]).ravel()
