@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.runs import small_batches
 
 #: Characters of the longest texts that training uses. All texts are scored whole.
-LONGEST = 20_000
+LONGEST = 50_000
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
