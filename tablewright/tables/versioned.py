@@ -588,7 +588,8 @@ class VersionedTable:
     def update(self, set: Mapping[str, Column | str], condition: Column | str | None = None) -> int:
         """Assign expressions to columns of the rows where ``condition`` holds.
 
-        Every expression sees the row's old values; columns keep their types.
+        Every expression sees the row's old values; columns keep their types. Without a
+        condition all rows are written as a new base, so that later reads need no removals.
         """
         schema = self.schema()
         cond = F.coalesce(self._condition(condition), F.lit(False))
@@ -601,6 +602,10 @@ class VersionedTable:
             v = lookup.get(f.name.lower())
             expr = F.col(f"`{f.name}`") if v is None else (F.expr(v) if isinstance(v, str) else v)
             values.append(expr.cast(f.dataType).alias(_physical(f)))
+        parameters = {"predicate": str(condition), "set": {k: str(v) for k, v in set.items()}}
+        if condition is None:
+            renamed = [value.alias(f.name) for value, f in zip(values, schema.fields, strict=True)]
+            return self._rewrite(self.read().select(*renamed), "update", parameters)
         recs = matched.select(
             *values,
             F.monotonically_increasing_id().alias(ROW_ID),
@@ -609,8 +614,7 @@ class VersionedTable:
         )
         version, attempt = self._next_version(), uuid.uuid4().hex[:12]
         added, removed = self._write(recs, version, attempt)
-        return self._commit("update", attempt=attempt, rows_added=added, rows_removed=removed,
-                            parameters={"predicate": str(condition), "set": {k: str(v) for k, v in set.items()}})
+        return self._commit("update", attempt=attempt, rows_added=added, rows_removed=removed, parameters=parameters)
 
     def merge(self, source: DataFrame, on: Column | str | Within | Sequence[str], clauses: Sequence, *,
               evolve: bool | None = None, source_alias: str = "s", target_alias: str = "t",
@@ -656,12 +660,12 @@ class VersionedTable:
         self._check_readable(version)
         old_schema = self.schema(version)
         cur = self._entry()
-        if self._entry(version)["base_version"] == cur["base_version"]:
-            old = self._internal(version)
-            now = self._internal()
-            keys = [VERSION, ROW_ID]
-            back = old.join(now.select(*keys), keys, "left_anti")
-            gone = now.join(old.select(*keys), keys, "left_anti")
+        if self._entry(version)["base_version"] == cur["base_version"] and self._segment(cur["version"]):
+            # Only rows that later versions brought or ended differ.
+            ended = self._records(cur["version"], self.schema()).where((F.col(VERSION) > version) & F.col(ENDS_ROW_ID).isNotNull())
+            ended = ended.select(F.col(ENDS_VERSION).alias(VERSION), F.col(ENDS_ROW_ID).alias(ROW_ID))
+            back = self._internal(version).join(ended, [VERSION, ROW_ID], "left_semi")
+            gone = self._internal().where(F.col(VERSION) > version)
             recs = back.select(
                 *[F.col(f"`{f.name}`").alias(_physical(f)) for f in old_schema.fields],
                 F.monotonically_increasing_id().alias(ROW_ID),
