@@ -33,8 +33,10 @@ BATCH_DDL = ("InvoiceNo STRING, StockCode STRING, Description STRING, Quantity I
 STREAM_DDL = ("InvoiceNo INT, StockCode STRING, Description STRING, Quantity INT, "
               "InvoiceDate TIMESTAMP, UnitPrice DOUBLE, CustomerID INT")
 
-# Columns whose inferred type is overridden to text when rescuing.
-TEXT_HINTS = {"InvoiceNo": T.StringType(), "CustomerID": T.StringType()}
+# Columns whose type is given when rescuing: codes stay text, and a bad number or date among the
+# first files can't turn a whole column into text.
+RESCUE_HINTS = {"InvoiceNo": T.StringType(), "CustomerID": T.StringType(), "Quantity": T.IntegerType(),
+                "UnitPrice": T.DoubleType(), "InvoiceDate": T.TimestampType()}
 
 
 def copy_load(with_country: bool = False) -> CsvLoad:
@@ -73,8 +75,8 @@ def inferring_load(operation: str = "copy into") -> CsvLoad:
 
 
 def rescuing_load() -> CsvLoad:
-    """Inferred types with text hints; values that don't fit go to ``_rescued_data``."""
-    return CsvLoad(mode=LoadMode.RESCUE, timestamp_pattern=INVOICE_DATE_PATTERN, hints=TEXT_HINTS,
+    """Given types for the known columns, inferred ones for others; values that don't fit go to ``_rescued_data``."""
+    return CsvLoad(mode=LoadMode.RESCUE, timestamp_pattern=INVOICE_DATE_PATTERN, hints=RESCUE_HINTS,
                    operation="streaming update")
 
 
