@@ -311,6 +311,10 @@ class VersionedTable:
         """Rows of the table at a version (default: current)."""
         return self._internal(version).drop(VERSION, ROW_ID)
 
+    def identified(self) -> DataFrame:
+        """The current rows with ``_version`` and ``_row_id``, which a merge can take as keys to change single rows."""
+        return self._internal()
+
     def added_in(self, versions: Sequence[int]) -> DataFrame:
         """The current rows that any of ``versions`` brought."""
         return self._internal().where(F.col(VERSION).isin([int(v) for v in versions])).drop(VERSION, ROW_ID)

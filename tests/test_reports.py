@@ -11,6 +11,7 @@ import pytest
 
 from tablewright.operators.pairs import frequent_pairs
 from tablewright.operators.ranking import RANK, SIZE, ranked
+from tablewright.operators.running import running_totals
 from tablewright.plans import reports
 
 pick = random.Random(3)
@@ -93,3 +94,37 @@ def test_on_time_flights(spark):
             (day, "A", "1", 1000, 1000), (day, "A", "0", 1060, 1000), (day, "A", None, 1000, None), (None, None, "1", 1, 1)]
     got = {(r[0], r[1]): tuple(r)[2:] for r in reports.on_time_flights(spark.createDataFrame(rows + rows, schema)).collect()}
     assert got == {("A", date(2004, 3, 1)): (7, 1, 0.5, 14.5), (None, None): (1, 1, None, None)}
+
+
+def test_returned_products(spark):
+    times = [datetime(2021, 1, 1 + k) for k in range(6)]
+    rows = [(pick.choice(["1", "2", "C3", "C4", None]), pick.choice(["K", "K", "L", None]), pick.choice(["42", "42", "42", "7", None]),
+             pick.choice([None, 5, 1, -1, -3]), pick.choice([None, *times])) for _ in range(400)]
+    rows += [("C5", "only", "42", None, times[0]), ("C6", "last", "42", -1, times[1]), ("9", "last", "42", 1, times[2])]
+    want = Counter()
+    for row in rows:
+        no, code, customer, quantity, at = row
+        if no and no.startswith("C"):
+            same = [r for r in rows if None not in (code, customer, at, r[4]) and r[1:3] == (code, customer) and r[4] <= at]
+            bought = [r[4] for r in same if not (r[0] or "").startswith("C")]
+            moved = [r[3] for r in same if r[3] is not None]
+            want[*row, max(bought, default=None), sum(moved) if moved else None] += 1
+    got = reports.returned_products(spark.createDataFrame(rows, "InvoiceNo string, StockCode string, CustomerID string, Quantity int, InvoiceDate timestamp"))
+    assert Counter(map(tuple, got.collect())) == want and len(want) > 50
+
+
+def test_running_totals_across_parts(spark):
+    rows = [("big" if k % 10 else f"g{k}", pick.randint(0, 300), pick.choice([None, 1, 2, -5])) for k in range(3000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that the small rows keep several parts
+    try:
+        got = running_totals(spark.createDataFrame(rows, "g string, at int, n int").selectExpr("g", "at", "n", "n top"), ["g"], "at", ["n"], ["top"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    by_group = defaultdict(list)
+    for g, at, n in rows:
+        by_group[g].append((at, n))
+    want = Counter()
+    for g, at, _ in rows:
+        known = [n for other, n in by_group[g] if other <= at and n is not None]
+        want[g, at, sum(known) if known else None, max(known, default=None)] += 1
+    assert Counter(map(tuple, got)) == want
