@@ -11,15 +11,17 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.llm.page_blocks import visible_text
 from tablewright.storage import stored
@@ -30,6 +32,12 @@ NAMES = [line.split()[0] for line in RECORDS.split(",")]
 TYPES = [pa.binary() if name == "record" else pa.string() for name in NAMES]
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+HEXADECIMAL = re.compile(rb"[0-9A-Fa-f]+")
+LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]+)\s*$", re.I | re.M)
+#: How Spark begins the paths of local files.
+LOCAL = re.compile(r"^file:/+")
+#: Records are handed on after this many bytes.
+READ_BYTES = 16 << 20
 
 
 def digest(block: bytes) -> str:
@@ -67,10 +75,13 @@ def split_record(record: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def unchunked(body: bytes) -> bytes:
-    """The content of a body in HTTP's chunked coding, as far as it goes."""
+    """The content of a body in HTTP's chunked coding, as far as it goes. Raises ``ValueError`` if a size is damaged."""
     parts, at = [], 0
     while (end := body.find(b"\r\n", at)) > 0:
-        size = int(body[at:end].split(b";")[0], 16)
+        digits = body[at:end].split(b";")[0].strip()
+        if not HEXADECIMAL.fullmatch(digits):
+            raise ValueError("the size of a chunk is damaged")
+        size = int(digits, 16)
         if not size:
             break
         parts.append(body[end + 2 : end + 2 + size])
@@ -111,9 +122,9 @@ def derived_records(record: bytes) -> list[tuple]:
     status, _, head = head.partition(b"\r\n")
     http = header_fields(head)
     by_name = {name.lower(): value for name, value in http}
-    body = unchunked(payload) if by_name.get("transfer-encoding", "").lower() == "chunked" else payload
     problem = None
     try:
+        body = unchunked(payload) if by_name.get("transfer-encoding", "").lower() == "chunked" else payload
         body = decoded(body, by_name.get("content-encoding", ""))
     except ValueError as error:
         body, problem = b"", str(error)
@@ -170,6 +181,61 @@ def derive_records(records: DataFrame) -> DataFrame:
     return records.select("record").mapInArrow(derive, RECORDS)
 
 
+def split_records(stream: BinaryIO) -> Iterator[bytes]:
+    """The records of a WARC file, each as its header and block.
+
+    What stands between a damaged header and the next record comes as a record of its own.
+    """
+    record, damaged = bytearray(), False
+    while line := stream.readline():
+        if damaged and line.startswith(b"WARC/"):
+            yield bytes(record)
+            record, damaged = bytearray(), False
+        if record or line.strip():
+            record += line
+        if record and not damaged and not line.strip():
+            length = LENGTH.search(record) if record.startswith(b"WARC/") else None
+            if length:
+                yield bytes(record) + stream.read(int(length[1]))
+                record = bytearray()
+            damaged = not length
+    if record:
+        yield bytes(record)
+
+
+def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``record`` (binary) and ``file`` of every WARC record in a folder's ``.warc`` and ``.warc.gz`` files.
+
+    Each file is read as a stream by one task. Damaged records are kept for ``derive_records`` to
+    report. Where a file's compression is damaged its reading ends, with a last record that is empty.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch["path"].to_pylist():
+                filesystem, path = FileSystem.from_uri(LOCAL.sub("/", file))
+                with filesystem.open_input_file(path) as raw:
+                    stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw)
+                    records, size = [], 0
+                    found = split_records(stream)
+                    while True:
+                        try:
+                            record = next(found, None)
+                        except (OSError, EOFError, zlib.error):
+                            record = b""
+                        if record is not None:
+                            records.append(record)
+                            size += len(record)
+                        if records and (record is None or size >= READ_BYTES):
+                            yield pa.record_batch({"record": pa.array(records, pa.binary()), "file": [file] * len(records)})
+                            records, size = [], 0
+                        if record is None:
+                            break
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").option("recursiveFileLookup", "true").load(folder)
+    return files.select("path").mapInArrow(read, "record binary, file string")
+
+
 def write_warc_files(records: DataFrame, folder: str) -> DataFrame:
     """Write ``records(record)`` as ``.warc.gz`` files, one a task and one gzip member a record.
 

@@ -1,6 +1,7 @@
 """Classifiers by held-out accuracy, page text and crawl records by known answers. All texts are made up."""
 
 import gzip
+import os
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from tablewright.llm.page_blocks import page_blocks, visible_text
 from tablewright.llm.page_content import ContentModel, Forest, content_model, extract_main_text, main_texts
 from tablewright.llm.quality import CHUNK, POOL, STEP, QualityModel
 from tablewright.llm.toxicity import toxicity_model
-from tablewright.llm.warc import derive_records, digest, split_record, warc_record, write_warc_files
+from tablewright.llm.warc import derive_records, digest, read_warc_files, split_record, warc_record, write_warc_files
 
 rng = np.random.default_rng(2)
 WORDS = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(300)]
@@ -167,3 +168,33 @@ def test_content_codings(spark):
     rows = derive_records(spark.createDataFrame(records, "record binary")).collect()
     assert [r["content"] for r in rows if r["warc_type"] == "conversion"] == ["one"] * len(bodies)
     assert [r["warc_type"] for r in rows if r["problem"]] == ["metadata"] * len(bad)
+
+
+def test_damaged_chunk_sizes_are_reported(spark):
+    headers = "Content-Type: text/html\r\nTransfer-Encoding: chunked"
+    rows = derive_records(spark.createDataFrame([(response(b"%b\r\n<p>one\r\n0\r\n\r\n" % size, headers),) for size in (b"6", b"-5", b"x")], "record binary"))
+    assert [(r["warc_type"], r["problem"] is None) for r in rows.collect()] == [("metadata", True), ("conversion", True), ("metadata", False), ("metadata", False)]
+
+
+def test_warc_files_are_read_as_they_were_written(spark, workdir):
+    long = b"<p>" + b"\r\n\r\nWARC/1.1\r\n" * 200_000
+    records = [response(b"<p>one"), response(long), response(b""), response(b"<p>two")]
+    folder = f"{workdir}/in [1] a%20b"
+    write_warc_files(spark.createDataFrame([(r,) for r in records], "record binary").repartition(3), f"{workdir}/out")
+    escaped = folder.replace("[", "\\[").replace("]", "\\]")
+    os.makedirs(f"{folder}/deep")
+    damaged = b"WARC/1.1\r\nno length\r\n\r\nlost\r\n\r\n"  # damaged on purpose
+    with open(f"{folder}/deep/plain.warc", "wb") as f:
+        f.write(b"\r\n" + records[0] + damaged + records[3])
+    with open(f"{folder}/cut.warc.gz", "wb") as f:
+        f.write(gzip.compress(records[0]) + gzip.compress(records[3])[:-20])
+    for name in ("empty.warc", "other.txt"):
+        open(f"{folder}/{name}", "wb").close()
+
+    def read(path):
+        return sorted((r["file"].rsplit("/", 1)[-1], bytes(r["record"]).rstrip()) for r in read_warc_files(spark, path).collect())
+
+    assert sorted(record for _, record in read(f"{workdir}/out")) == sorted(r.rstrip() for r in records)
+    assert read(escaped) == sorted([("plain.warc", r.rstrip()) for r in (records[0], damaged, records[3])] + [("cut.warc.gz", records[0].rstrip()), ("cut.warc.gz", b"")])
+    problems = [r["problem"] for r in derive_records(read_warc_files(spark, escaped)).collect()]
+    assert len(problems) == 8 and sum(p is not None for p in problems) == 2
