@@ -66,7 +66,7 @@ class LoadResult:
 
 @dataclass
 class CsvLoad:
-    """Settings of a CSV load job."""
+    """Settings of a CSV load job. ``multiline`` allows line breaks in quoted fields, but large files aren't split then."""
 
     mode: LoadMode = LoadMode.TYPED
     projection: Mapping[str, Callable[[], Column]] | None = None
@@ -75,6 +75,7 @@ class CsvLoad:
     hints: Mapping[str, T.DataType] | None = None
     operation: str = "copy into"
     add_new_columns: bool = True
+    multiline: bool = False
 
 
 def pending_files(table: VersionedTable, files: Sequence[str]) -> list[str]:
@@ -108,7 +109,7 @@ def load_csv(table: VersionedTable, files: Sequence[str], settings: CsvLoad, *,
     if not todo:
         return LoadResult(None, 0, 0, columns=len(table.columns()) if table.exists() else 0)
     spark = table.spark
-    text, _ = src.read_csv_by_header(spark, todo)
+    text, _ = src.read_csv_by_header(spark, todo, multiline=settings.multiline)
     schema = table.schema()
     known = {f.name.lower(): f.name for f in schema.fields}
     # Header names take the table's spelling, so the steps below compare them exactly.

@@ -181,6 +181,7 @@ def read_csv_by_header(
     spark: SparkSession,
     files: Sequence[str],
     columns: Iterable[str] | None = None,
+    multiline: bool = False,
 ) -> tuple[DataFrame, dict[str, list[str]]]:
     """Rows of CSV files with a header, every field as text, bound by header name.
 
@@ -188,7 +189,8 @@ def read_csv_by_header(
     that has them. Each row has ``_source_path`` and one text column per requested name
     (default: every name in any header, in order of first appearance). Names match
     whatever their case. A file whose header lacks a name gives NULL there. Empty fields
-    are NULL; text is kept as written.
+    are NULL; text is kept as written. With ``multiline``, quoted fields may hold line breaks;
+    each file is then read by one task.
     """
     headers = _headers(spark, files) if files else {}
     parsed = {h: parse_header(h) for h in headers.values()}
@@ -197,7 +199,7 @@ def read_csv_by_header(
     for i, (line, names) in enumerate(parsed.items()):
         schema = ", ".join(f"_c{k} STRING" for k in range(len(names)))
         own = [escape_glob(f) for f, h in headers.items() if h == line]
-        part = spark.read.schema(schema).option("header", True).option("escape", '"').csv(own)
+        part = spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", multiline).csv(own)
         at = [_position(c, names) for c in columns]
         part = part.select(
             canonical_path_col(F.col("_metadata.file_path")).alias(PATH),

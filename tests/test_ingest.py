@@ -94,3 +94,18 @@ def test_stream_records_zero_byte_files_when_asked(spark, workdir):
     assert loaded == ["a.csv", "empty.csv"]
     again = run_file_stream(spark, landing, os.path.join(workdir, "cp"), handle, include_empty_files=True)
     assert sum(r.files for r in again.results) == 0
+
+
+def test_quoted_line_breaks(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.csv"), "w", newline="") as f:
+        f.write('InvoiceNo,Description,Quantity\n1,"two\nlines, ""quoted""",2\n\n2,"a\r\n\r\nb",3\n3,plain,4\n')
+    with open(os.path.join(landing, "b.csv"), "w", newline="") as f:
+        f.write('Quantity,InvoiceNo,Description\n5,4,"\n"\n')
+    t = invoices.create_batch_table(VersionedTable(spark, os.path.join(workdir, "t")))
+    load = invoices.typed_load()
+    load.multiline = True
+    assert ingest.load_directory(t, landing, load).rows == 4
+    got = {r.InvoiceNo: (r.Description, r.Quantity) for r in t.read().collect()}
+    assert got == {"1": ('two\nlines, "quoted"', 2), "2": ("a\r\n\r\nb", 3), "3": ("plain", 4), "4": ("\n", 5)}
