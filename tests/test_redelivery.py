@@ -39,3 +39,13 @@ def test_latest_delivery_of_each_path(spark, workdir):
     assert apply_deliveries(t, list_deliveries(spark, landing)) == 2
     assert rows() == [("1", None, "b.csv", 2), ("4", None, "d.csv", 6), ("9", "Peru", "a.csv", 4)]
     assert rows(1) == first and apply_deliveries(t, list_deliveries(spark, landing)) is None
+
+
+def test_deliveries_after_a_time(spark, workdir):
+    for name, second in (("a b%20.csv", 100), ("c.csv", 200), ("empty.csv", 300)):
+        with open(f"{workdir}/{name}", "w") as f:
+            f.write("" if name == "empty.csv" else "x")
+        os.utime(f"{workdir}/{name}", (second, second))
+    found = list_deliveries(spark, workdir)
+    assert [(path.rsplit("/", 1)[1], time.timestamp()) for path, time in found] == [("a b%20.csv", 100), ("c.csv", 200), ("empty.csv", 300)]
+    assert list_deliveries(spark, workdir, after=found[0][1]) == found[1:]
