@@ -1,5 +1,8 @@
 """A sequence of upserts made in one job equals merges made one after another. All people are made up."""
 
+import glob
+import json
+import os
 import random
 from collections import Counter
 
@@ -7,6 +10,7 @@ import pytest
 
 from tablewright import VersionedTable
 from tablewright.operators.merge import WhenMatchedUpdate, WhenNotMatchedInsert
+from tablewright.plans import people
 
 CLAUSES = [WhenMatchedUpdate(all=True, condition="NOT (s.name <=> t.name)"), WhenNotMatchedInsert(all=True)]
 
@@ -26,6 +30,7 @@ def test_equals_single_merges(spark, workdir):
         assert Counter(together.read(version).collect()) == Counter(single.read(version).collect())
         assert together.version_at(together.timestamp_of(version)) == version
     assert [(e["rows_added"], e["rows_removed"]) for e in together.log] == [(e["rows_added"], e["rows_removed"]) for e in single.log]
+    assert Counter(together.row_spans().collect()) == Counter(single.row_spans().collect())
     assert together.not_loaded(["file 2", "file 5"]) == ["file 5"]
 
 
@@ -34,3 +39,15 @@ def test_repeated_keys_are_refused(spark, workdir):
     with pytest.raises(Exception, match="several rows with one key"):
         t.upsert_in_turn(spark.createDataFrame([(0, 1, "b"), (0, 1, "c")], "k INT, id INT, name STRING"), "k", "id", [["f"]])
     assert VersionedTable(spark, t.root).version == 0
+
+
+def test_a_feed_of_many_files_is_one_commit(spark, workdir):
+    files = []
+    for k in range(12):
+        files.append([f"file:{workdir}/{k}.json"])
+        with open(f"{workdir}/{k}.json", "w") as out:
+            out.write(json.dumps({"id": k % 5, "fname": f"n{k}", "lname": "x", "dob": None}) + "\n")
+    t = VersionedTable(spark, os.path.join(workdir, "t"))
+    assert people.apply_feed(t, files) == list(range(12))
+    assert len(glob.glob(f"{t.root}/part-*")) == 2
+    assert sorted(r.fname for r in t.read().collect()) == ["n10", "n11", "n7", "n8", "n9"]
