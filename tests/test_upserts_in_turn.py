@@ -51,3 +51,11 @@ def test_a_feed_of_many_files_is_one_commit(spark, workdir):
     assert people.apply_feed(t, files) == list(range(12))
     assert len(glob.glob(f"{t.root}/part-*")) == 2
     assert sorted(r.fname for r in t.read().collect()) == ["n10", "n11", "n7", "n8", "n9"]
+
+
+def test_diff_over_upserts_made_together(spark, workdir):
+    t = VersionedTable(spark, f"{workdir}/t").create(df=spark.createDataFrame([(1, "a"), (2, "a")], "id INT, name STRING"))
+    source = spark.createDataFrame([(0, 1, "b"), (1, 1, "a"), (1, 3, "c"), (2, 2, "d")], "k INT, id INT, name STRING")
+    t.upsert_in_turn(source, "k", "id", [["f"], ["g"], ["h"]])
+    assert sorted(map(tuple, t.diff(0, 3).collect())) == [("added", 2, "d"), ("added", 3, "c"), ("removed", 2, "a")]
+    assert sorted(map(tuple, t.diff(1, 2).collect())) == [("added", 1, "a"), ("added", 3, "c"), ("removed", 1, "b")]
