@@ -57,6 +57,14 @@ def test_json_lines_mark_malformed(spark, workdir):
     assert [r["id"] for r in rows] == ["1", "2", None, None, "1", None]
 
 
+def test_json_lines_are_parsed_once(spark, workdir):
+    path = os.path.join(workdir, "people.json")
+    _write(path, '{"id":1,"fname":"a"}\n')
+    rows = src.read_json_lines(spark, [src.canonical_path(path)], ["id", "fname"], numbered=False).where("NOT _malformed")
+    plan = rows.select("id", "fname")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_listing_by_modification_time(spark, workdir):
     from datetime import datetime, timezone
 
