@@ -53,6 +53,14 @@ def test_a_feed_of_many_files_is_one_commit(spark, workdir):
     assert sorted(r.fname for r in t.read().collect()) == ["n10", "n11", "n7", "n8", "n9"]
 
 
+def test_latest_rows_come_from_one_scan(spark, workdir):
+    rows = [(1, "a", 1), (1, "b", 2), (None, "c", 1), (None, "c", 1), (None, None, None)]
+    spark.createDataFrame(rows, "id INT, name STRING, at INT").write.parquet(f"{workdir}/rows")
+    latest = people.latest_per_key(spark.read.parquet(f"{workdir}/rows"), "id", ["at"])
+    assert Counter(map(tuple, latest.collect())) == Counter([(1, "b", 2), *rows[2:]])
+    assert latest._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
 def test_diff_over_upserts_made_together(spark, workdir):
     t = VersionedTable(spark, f"{workdir}/t").create(df=spark.createDataFrame([(1, "a"), (2, "a")], "id INT, name STRING"))
     source = spark.createDataFrame([(0, 1, "b"), (1, 1, "a"), (1, 3, "c"), (2, 2, "d")], "k INT, id INT, name STRING")
