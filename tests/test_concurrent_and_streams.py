@@ -6,9 +6,9 @@ import pytest
 from tablewright import VersionedTable
 from tablewright.operators.conform import SchemaMismatchError
 from tablewright.operators.merge import WhenNotMatchedInsert
-from tablewright.plans import people
+from tablewright.plans import ingest, invoices, people
 from tablewright.sources import files as src
-from tablewright.streaming.file_stream import run_file_stream
+from tablewright.streaming.file_stream import run_file_stream, run_stream_together, stream_id_for
 from tablewright.tables.versioned import TableError
 
 
@@ -87,3 +87,33 @@ def test_stream_takes_late_files_and_encoded_names(spark, workdir):
     put("old%20name.CSV", 30)
     run()
     assert [os.path.basename(f) for f in seen] == ["new.csv", "old%20name.CSV"]
+
+
+def test_micro_batches_are_loaded_together_and_once(spark, workdir):
+    landing, check, calls = f"{workdir}/in", f"{workdir}/check", []
+    os.makedirs(landing)
+    for i in range(5):
+        with open(f"{landing}/{i}.csv", "w") as f:
+            f.write(f"InvoiceNo,Quantity\n{i},1\n{i},1\n")
+    table = VersionedTable(spark, f"{workdir}/t").create("InvoiceNo INT, Quantity INT")
+
+    def load(batches, stream_id):
+        calls.append(len(batches))
+        if len(calls) == 1:
+            raise OSError("stopped before the load")
+        ingest.load_csv_in_turn(table, list(batches.values()), invoices.typed_load(), stream_id=stream_id, batch_ids=list(batches))
+        if len(calls) == 2:
+            raise OSError("stopped after the load")
+
+    def run():
+        run_stream_together(spark, landing, check, load, max_files_per_trigger=1)
+
+    for stop in ("before", "after"):
+        with pytest.raises(OSError, match=stop):
+            run()
+    run()
+    run()
+    assert calls == [5, 5, 5]
+    assert _rows(table) == [(i, 1) for i in range(5) for _ in "ab"]
+    assert [e["batch_id"] for e in table.log[1:]] == list(range(5))
+    assert {e["stream_id"] for e in table.log[1:]} == {stream_id_for(check)}
