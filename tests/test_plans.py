@@ -79,3 +79,22 @@ def test_quarantine_split_keeps_every_line_once(spark, workdir):
     assert q[2].bad_columns == "Quantity" and q[3].bad_columns == "InvoiceDate,UnitPrice"
     assert json.loads(q[2].raw)["Quantity"] == "ten" and list(json.loads(q[3].raw))[0] == "InvoiceNo"
     assert clean.read().first().Country is None
+
+
+def test_quarantine_split_converts_lines_once(spark, workdir, monkeypatch, capsys):
+    landing, append = os.path.join(workdir, "landing"), VersionedTable.append
+    # made-up invoice lines, one of them with an unparseable quantity
+    put(os.path.join(landing, "c.csv"), "InvoiceNo,Quantity\n7004,1\n7005,ten\n")
+
+    def explained(table, rows, **settings):
+        rows.explain()
+        return append(table, rows, **settings)
+
+    monkeypatch.setattr(VersionedTable, "append", explained)
+    clean, quarantine = (VersionedTable(spark, os.path.join(workdir, name)) for name in ("clean", "quarantine"))
+    types = spark.createDataFrame([], "InvoiceNo STRING, Quantity INT").schema
+    invoices.load_with_quarantine(clean, quarantine, src.list_files(spark, landing), types)
+    plans = capsys.readouterr().out
+    assert clean.count() == quarantine.count() == 1
+    # Lines are numbered by a join, which neither of the two writes repeats.
+    assert plans.count("Physical Plan") == 2 and "Join" not in plans
